@@ -33,6 +33,22 @@ MARKUP = r"<.*>"
 REPEAT_RUN = r"(\w)\1{2,}"
 TOKEN = r"\w+"
 
+# Spark ML's default English stop-word list, as loadDefaultStopWords("english")
+# returns it (181 words, in its order).
+SPARK_ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+her hers herself it its itself they them their theirs themselves what which who whom this that
+these those am is are was were be been being have has had having do does did doing a an the and
+but if or because as until while of at by for with about against between into through during
+before after above below to from up down in out on off over under again further then once here
+there when where why how all any both each few more most other some such no nor not only own
+same so than too very s t can will just don should now i'll you'll he'll she'll we'll they'll
+i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've you've
+they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't
+shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's
+what's when's where's who's why's would
+"""
+
 # Negations kept although Spark's English stop-word list contains them.
 KEPT_NEGATIONS = ("against", "no", "not")
 
@@ -77,10 +93,7 @@ def tokenize_sql(x: str) -> str:
 
 def stop_words() -> list[str]:
     """Spark ML's English stop words without the kept negations."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    return [w for w in StopWordsRemover.loadDefaultStopWords("english")
-            if w not in KEPT_NEGATIONS]
+    return [w for w in SPARK_ENGLISH_STOP_WORDS.split() if w not in KEPT_NEGATIONS]
 
 
 def remove_stop_words_sql(x: str, words: list[str] | None = None) -> str:
