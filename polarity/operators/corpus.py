@@ -82,13 +82,24 @@ def stratified_split(rows: DataFrame, seed: int = DEFAULT_SEED,
 
 def assemble_corpus(tweets: DataFrame, review_files: DataFrame, sentence_lines: DataFrame,
                     seed: int = DEFAULT_SEED) -> DataFrame:
-    """The merged corpus (split, source, text, label) before shuffling."""
+    """The merged corpus (split, source, ref, text, label) before shuffling.
+
+    Tweets and sentence files get the seeded stratified split; reviews keep the
+    split of their folder.  ``ref`` identifies a row within its source.
+    """
     split_part = stratified_split(tweet_rows(tweets).unionByName(sentence_rows(sentence_lines)),
                                   seed=seed)
-    reviews = review_rows(review_files).select(F.lit("reviews").alias("source"),
-                                               "split", "text", "label")
-    return (split_part.select("split", "source", "text", "label")
-            .unionByName(reviews.select("split", "source", "text", "label")))
+    reviews = review_rows(review_files).select(
+        F.lit("reviews").alias("source"), F.col("file_path").alias("ref"), "split", "text", "label")
+    cols = ["split", "source", "ref", "text", "label"]
+    return split_part.select(*cols).unionByName(reviews.select(*cols))
+
+
+def index_corpus(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Shuffle each split of an assembled corpus and number it: adds ``row_index``."""
+    positioned = shuffle_and_index(corpus, seed=seed, key_cols=["source", "ref", "text", "label"],
+                                   position_col="_position")
+    return positioned.withColumn("row_index", F.col("_position").cast("string")).drop("_position")
 
 
 def shuffle_and_index(corpus: DataFrame, seed: int = DEFAULT_SEED, split_col: str = "split",
@@ -158,3 +169,9 @@ def validate_labels(corpus: DataFrame, label_col: str = "sentiment",
 def lookup_text(df: DataFrame, value: str, text_col: str = "sentiment_text") -> DataFrame:
     """Rows whose text equals ``value`` exactly; null never matches."""
     return df.where(F.col(text_col) == F.lit(value))
+
+
+def corpus_file_rows(indexed: DataFrame) -> DataFrame:
+    """An indexed corpus in the file layout: split, row_index, text, sentiment text."""
+    return indexed.select("split", "row_index", "text",
+                          F.col("label").cast("string").alias("sentiment"))
