@@ -23,7 +23,7 @@ from polarity.operators.features import (
     text_stages,
 )
 from polarity.operators.models import ModelStore, check_names, classifier
-from polarity.session import DEFAULT_SEED
+from polarity.session import DEFAULT_SEED, spread_rows
 
 
 def labelled_rows(corpus: DataFrame, split: str | None, valid_only: bool = True) -> DataFrame:
@@ -32,7 +32,7 @@ def labelled_rows(corpus: DataFrame, split: str | None, valid_only: bool = True)
     With ``valid_only`` rows whose label is not 0 or 1 are left out; otherwise
     they are kept with a null label.
     """
-    checked = validate_labels(corpus)
+    checked = validate_labels(spread_rows(corpus))
     rows = checked.valid if valid_only else checked.valid.unionByName(
         checked.excluded.withColumn("label", F.lit(None).cast("double")))
     if split is not None:
@@ -63,20 +63,55 @@ def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
     return PipelineModel(stages=text_stages() + [w2v]), fitted
 
 
+# Rows per partition of a cached table that iterative fits scan many times:
+# each iteration is a job, so small tables do best in few partitions.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+# Families whose fits make few, CPU-heavy passes (tree ensembles) rather than
+# many light iterations; they get at least one partition per core.
+CPU_BOUND_FAMILIES = ("randforest",)
+
+
+def fit_ready(df: DataFrame, spread: bool = False) -> DataFrame:
+    """Materialize ``df`` for fits, about ``ROWS_PER_FIT_PARTITION`` rows a partition.
+
+    With ``spread`` there are at least as many partitions as cores.  The
+    caller unpersists the result.
+    """
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = staged.count()
+    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    if spread:
+        wanted = max(wanted, df.sparkSession.sparkContext.defaultParallelism)
+    current = staged.rdd.getNumPartitions()
+    if wanted == current:
+        return staged
+    sized = (staged.coalesce(wanted) if wanted < current else staged.repartition(wanted))
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    staged.unpersist()
+    return sized
+
+
 def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
                       seed: int = DEFAULT_SEED) -> dict[str, PipelineModel]:
     """Fit each named classifier on the shared features of ``train``."""
     names = check_names(names)
-    feats = feature_model.transform(train).select("features", "label") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    feats = feature_model.transform(train).select("features", "label")
+    staged = {}
     try:
         out = {}
         for name in names:
-            fitted = classifier(name, seed).fit(feats)
+            spread = name in CPU_BOUND_FAMILIES
+            if spread not in staged:
+                staged[spread] = fit_ready(feats, spread=spread)
+            fitted = classifier(name, seed).fit(staged[spread])
             out[name] = PipelineModel(stages=list(feature_model.stages) + [fitted])
         return out
     finally:
-        feats.unpersist()
+        for cached in staged.values():
+            cached.unpersist()
 
 
 def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFAULT_SEED,

@@ -35,7 +35,14 @@ from polarity.operators.training import (
     train_and_save,
     train_classifiers,
 )
-from polarity.session import DEFAULT_SEED, checkpoint_root, read_table, table_path, work_dir
+from polarity.session import (
+    DEFAULT_SEED,
+    checkpoint_root,
+    read_table,
+    spread_rows,
+    table_path,
+    work_dir,
+)
 
 # Bumped whenever the feature or model settings change, so stores never go stale.
 STORE_VERSION = "1"
@@ -100,7 +107,8 @@ def _store_vectors(spark: SparkSession, data_dir: str, seed: int):
 def embed_documents(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every corpus row's average word vector, computed as a join with the vector table."""
     vectors = _vectors_table(_store_vectors(spark, data_dir, seed))
-    docs = prepare_terms(_corpus(spark, data_dir)).select("split", "row_index", "terms")
+    docs = prepare_terms(spread_rows(_corpus(spark, data_dir))).select(
+        "split", "row_index", "terms")
     return embed_join(docs, vectors, ["split", "row_index"]).select("split", "row_index", "features")
 
 
@@ -118,7 +126,7 @@ def featurize_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     from pyspark.ml import PipelineModel
 
     features = PipelineModel(stages=models["logreg"].stages[:-1])
-    test = _corpus(spark, data_dir).where(F.col("split") == "test") \
+    test = spread_rows(_corpus(spark, data_dir).where(F.col("split") == "test")) \
         .withColumn("label", label_value("sentiment"))
     return features.transform(test).select(
         "row_index", "text", vector_to_array("features").alias("features"), "label")

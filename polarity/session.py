@@ -65,3 +65,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_rows(df):
+    """Spread a batch table over at least the cluster's default parallelism.
+
+    Per-row text work is CPU-bound; a table read from a few large row groups
+    would otherwise run it in a few tasks.  Inputs that already have enough
+    partitions (any large input) pass through without a shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
