@@ -5,8 +5,8 @@ Commands:
 * ``assemble DATA OUT``: merge the raw tables of DATA into train/test corpus files.
 * ``train DATA STORE``: fit word vectors and the three classifiers, save them in STORE.
 * ``tune FAMILY DATA STORE``: grid-search one family, refit and save the winner.
-* ``evaluate DATA STORE [MODEL ...]``: test F1 of saved models.
-* ``stream STORE LOG_ROOT (--folder DIR | --host H --port P) [--duration S] [MODEL ...]``:
+* ``evaluate DATA STORE [--models MODEL ...]``: test F1 of saved models.
+* ``stream STORE LOG_ROOT (--folder DIR | --host H --port P) [--duration S] [--models ...]``:
   score a live line stream, then compact the log.
 * ``compact LOG TARGET MODEL ...``: one file per model in a new folder.
 * ``audit AUDITED_LOG``: precision, recall and F1 per model of a hand-labelled log.
@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("evaluate")
     e.add_argument("data")
     e.add_argument("store")
-    e.add_argument("models", nargs="*", default=list(MODEL_NAMES))
+    e.add_argument("--models", nargs="+", default=list(MODEL_NAMES))
     s = sub.add_parser("stream")
     s.add_argument("store")
     s.add_argument("log_root")
@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--host")
     s.add_argument("--port", type=int)
     s.add_argument("--duration", type=float, default=120.0)
-    s.add_argument("models", nargs="*", default=list(MODEL_NAMES))
+    s.add_argument("--models", nargs="+", default=list(MODEL_NAMES))
     c = sub.add_parser("compact")
     c.add_argument("log")
     c.add_argument("target")
@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_intermixed_args(argv)
+    args = _parser().parse_args(argv)
     try:
         if args.command == "tune":
             family(args.family)
