@@ -122,3 +122,43 @@ def seeded_head_flags(df: DataFrame, group_cols: list[str], key_cols: list[str |
                   .withColumn(flag_col, F.col("_before") + F.row_number().over(w) <= F.col("_head")))
     helper = ["_hash", "_bucket", "_in_bucket", "_before", "_group_rows", "_head"]
     return decided.unionByName(straddling).drop(*helper)
+
+
+# Distinct keys per range when running sums are split into ranges.
+ROWS_PER_RANGE = 1_000_000
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
+                   descending: bool = True) -> DataFrame:
+    """Running sums of ``sum_cols`` over ``order_col`` within each group, current row included.
+
+    Adds ``{c}_running`` and ``{c}_total`` for every summed column.  Rows are
+    range-partitioned by (group, order) into pieces of about ``ROWS_PER_RANGE``
+    rows and the piece numbers are fixed by a checkpoint.  Each piece's totals
+    form a small table whose window gives every piece the sums of the pieces
+    before it; a window inside each piece adds the rest.  No task holds more
+    than one piece, however many distinct keys a group has.
+    """
+    n_rows = df.count()
+    pieces = max(1, -(-n_rows // ROWS_PER_RANGE))
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    ranged = (df.repartitionByRange(pieces, *[F.col(c) for c in group_cols], order)
+              .withColumn("_piece", F.spark_partition_id())
+              .checkpoint(eager=True))
+    piece_sums = ranged.groupBy(*group_cols, "_piece").agg(
+        *[F.sum(c).alias(f"_piece_{c}") for c in sum_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_piece") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    offsets = piece_sums.select(
+        *group_cols, "_piece",
+        *[F.coalesce(F.sum(f"_piece_{c}").over(before), F.lit(0)).alias(f"_before_{c}")
+          for c in sum_cols],
+        *[F.sum(f"_piece_{c}").over(whole).alias(f"{c}_total") for c in sum_cols])
+    joined = join_bounded(ranged, offsets, [*group_cols, "_piece"])
+    inside = Window.partitionBy(*group_cols, "_piece").orderBy(order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined
+    for c in sum_cols:
+        out = out.withColumn(f"{c}_running", F.col(f"_before_{c}") + F.sum(c).over(inside))
+    return out.drop("_piece", *[f"_before_{c}" for c in sum_cols])

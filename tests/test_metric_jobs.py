@@ -59,3 +59,27 @@ def test_area_is_null_without_both_classes(spark):
     df = spark.createDataFrame([("m", 1.0, 1), ("m", 0.0, 1)],
                                "model string, prediction double, label int")
     assert metrics.area_under_roc(df, ["model"], "prediction").collect()[0].area is None
+
+
+def test_running_totals_across_many_ranges(spark, monkeypatch):
+    import random
+
+    from polarity.operators import ordering
+
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 7)
+    rng = random.Random(5)
+    rows = [("m" if i % 3 else "n", round(rng.random(), 2), rng.randint(0, 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, "model string, score double, label int")
+    got = {(r.model, r.threshold): (r.tp, r.fp, r.fn) for r in
+           metrics.f_measure_by_threshold(df, ["model"], "score").collect()}
+    for (model, t), (tp, fp, fn) in got.items():
+        part = [(s, lab) for m, s, lab in rows if m == model]
+        assert tp == sum(1 for s, lab in part if s >= t and lab == 1)
+        assert fp == sum(1 for s, lab in part if s >= t and lab == 0)
+        assert fn == sum(1 for s, lab in part if s < t and lab == 1)
+    areas = {r.model: r.area for r in metrics.area_under_roc(df, ["model"], "score").collect()}
+    for model, area in areas.items():
+        pos = [s for m, s, lab in rows if m == model and lab == 1]
+        neg = [s for m, s, lab in rows if m == model and lab == 0]
+        won = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+        assert area == pytest.approx(won / (len(pos) * len(neg)))
