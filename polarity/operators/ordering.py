@@ -35,14 +35,16 @@ def hash_bucket(h: Column) -> Column:
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 max_rows: int = BROADCAST_MAX_ROWS, checkpointed: bool = False) -> DataFrame:
     """Join a derived table whose row count is checked before it is broadcast.
 
     ``small`` is checkpointed once (it is usually an aggregate of ``big``), its
     rows are counted, and it is broadcast only within ``max_rows``; beyond that
-    the planner's shuffle join applies.
+    the planner's shuffle join applies.  ``checkpointed`` says the caller has
+    already cut its lineage (needed when ``on`` refers to its columns).
     """
-    small = small.checkpoint(eager=True)
+    if not checkpointed:
+        small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
@@ -73,11 +75,9 @@ def _attach_offsets(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
                              F.col("_bucket").alias(prefix + "_bucket"),
                              "_in_bucket", "_before", "_group_rows")
     small = renamed.checkpoint(eager=True)
-    if small.count() <= BROADCAST_MAX_ROWS:
-        small = F.broadcast(small)
     cond = _null_safe_on(keyed, small, group_cols, prefix) & \
         (keyed["_bucket"] == small[prefix + "_bucket"])
-    joined = keyed.join(small, cond, "inner")
+    joined = join_bounded(keyed, small, cond, checkpointed=True)
     return joined.drop(*[prefix + c for c in group_cols], prefix + "_bucket")
 
 

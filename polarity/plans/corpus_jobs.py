@@ -132,3 +132,50 @@ JOIN (SELECT sentiment_text FROM tweets WHERE sentiment_text IS NOT NULL
       GROUP BY sentiment_text ORDER BY count(*) DESC, sentiment_text LIMIT 1) s
   ON t.sentiment_text = s.sentiment_text
 """
+
+
+def label_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Label classes per source and split of the assembled corpus.
+
+    Shows whether each source kept its balance through the stratified split:
+    rows, negatives, positives, other labels (null or stray values) and the
+    positive share of the valid labels (0 when there are none).
+    """
+    corpus = ops.assemble_corpus(read_table(spark, data_dir, "tweets"),
+                                 read_table(spark, data_dir, "review_files"),
+                                 read_table(spark, data_dir, "sentence_lines"), seed)
+    label = F.col("label")
+    counts = corpus.groupBy("source", "split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(label == 0).alias("n_negative"),
+        F.count_if(label == 1).alias("n_positive"))
+    valid = F.col("n_negative") + F.col("n_positive")
+    return counts.select(
+        "source", "split", "n_rows", "n_negative", "n_positive",
+        (F.col("n_rows") - valid).alias("n_other"),
+        F.when(valid == 0, F.lit(0.0)).otherwise(F.col("n_positive") / valid)
+        .alias("positive_share"))
+
+
+LABEL_BALANCE_SQL = f"""
+WITH rows AS (
+  SELECT 'tweets' AS source, sentiment AS label FROM tweets
+  UNION ALL
+  SELECT regexp_replace(file_name, '_labelled\\.txt$', ''), label FROM ({q.labelled_lines()})),
+strata AS (
+  SELECT source, label, count(*) AS n,
+         (count(*) * CASE WHEN source = 'tweets' THEN 20 ELSE 10 END + 50) // 100 AS n_test
+  FROM rows GROUP BY source, label),
+split_counts AS (
+  SELECT source, 'test' AS split, label, n_test AS n FROM strata
+  UNION ALL SELECT source, 'train', label, n - n_test FROM strata
+  UNION ALL SELECT 'reviews', split, label, count(*) FROM ({q.review_rows()}) GROUP BY split, label)
+SELECT source, split, CAST(sum(n) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE label = 0), 0) AS BIGINT) AS n_negative,
+       CAST(coalesce(sum(n) FILTER (WHERE label = 1), 0) AS BIGINT) AS n_positive,
+       CAST(sum(n) - coalesce(sum(n) FILTER (WHERE label IN (0, 1)), 0) AS BIGINT) AS n_other,
+       CASE WHEN coalesce(sum(n) FILTER (WHERE label IN (0, 1)), 0) = 0 THEN 0.0
+            ELSE coalesce(sum(n) FILTER (WHERE label = 1), 0)
+                 / sum(n) FILTER (WHERE label IN (0, 1)) END AS positive_share
+FROM split_counts WHERE n > 0 GROUP BY source, split
+"""

@@ -16,6 +16,7 @@ ORACLES = [
     ("profile_corpus", jobs.profile_corpus, jobs.PROFILE_CORPUS_SQL, False),
     ("to_feature_table", jobs.to_feature_table, jobs.TO_FEATURE_TABLE_SQL, False),
     ("lookup_text", jobs.lookup_text, jobs.LOOKUP_TEXT_SQL, False),
+    ("label_balance", jobs.label_balance, jobs.LABEL_BALANCE_SQL, False),
 ]
 
 

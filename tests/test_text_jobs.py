@@ -17,6 +17,7 @@ ORACLES = [
     ("remove_stop_words", jobs.remove_stop_words, jobs.REMOVE_STOP_WORDS_SQL),
     ("prepare_text", jobs.prepare_text, jobs.PREPARE_TEXT_SQL),
     ("vocabulary", jobs.vocabulary, jobs.VOCABULARY_SQL),
+    ("vocabulary_coverage", jobs.vocabulary_coverage, jobs.VOCABULARY_COVERAGE_SQL),
 ]
 
 
