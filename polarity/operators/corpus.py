@@ -8,6 +8,7 @@ is never trimmed, case-folded or normalized.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,8 @@ from polarity.session import DEFAULT_SEED
 from polarity.sources.reviews import review_rows
 from polarity.sources.sentences import labelled_lines, source_name
 
+log = logging.getLogger("polarity")
+
 # Percentage of each stratum that goes to the test split, per source.
 TEST_PERCENT = {"tweets": 20, "films": 10, "diners": 10, "phones": 10}
 
@@ -49,7 +52,7 @@ def conform_corpus(tweets: DataFrame, review_files: DataFrame,
     t = tweet_rows(tweets).select("source", no_split, "text", "label")
     r = review_rows(review_files).select(F.lit("reviews").alias("source"), "split", "text", "label")
     s = sentence_rows(sentence_lines).select("source", no_split, "text", "label")
-    return t.unionByName(r).unionByName(s)
+    return union_corpora(t, r, s)
 
 
 def test_size(n: F.Column, percent: F.Column) -> F.Column:
@@ -80,6 +83,14 @@ def stratified_split(rows: DataFrame, seed: int = DEFAULT_SEED,
             .drop("_test", "_pct"))
 
 
+def union_corpora(*parts: DataFrame) -> DataFrame:
+    """Bag union of corpus parts by column name; duplicates stay."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def assemble_corpus(tweets: DataFrame, review_files: DataFrame, sentence_lines: DataFrame,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """The merged corpus (split, source, ref, text, label) before shuffling.
@@ -92,7 +103,7 @@ def assemble_corpus(tweets: DataFrame, review_files: DataFrame, sentence_lines:
     reviews = review_rows(review_files).select(
         F.lit("reviews").alias("source"), F.col("file_path").alias("ref"), "split", "text", "label")
     cols = ["split", "source", "ref", "text", "label"]
-    return split_part.select(*cols).unionByName(reviews.select(*cols))
+    return union_corpora(split_part.select(*cols), reviews.select(*cols))
 
 
 def index_corpus(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -154,6 +165,17 @@ class ValidatedLabels:
     def excluded_counts(self, split_col: str = "split") -> DataFrame:
         return self.excluded.groupBy(split_col).agg(F.count(F.lit(1)).alias("n_excluded"))
 
+    def report_excluded(self, what: str = "corpus", split_col: str = "split") -> dict:
+        """Log and return the number of excluded rows per split (one number per split)."""
+        counts = {r[0]: r[1] for r in self.excluded_counts(split_col).collect()}
+        log.info("%s: rows set aside for a label other than 0 or 1: %s", what, counts or "none")
+        return counts
+
+    def quarantine(self, path: str, mode: str = "errorifexists") -> str:
+        """Write the excluded rows, raw label included, as Parquet at ``path``."""
+        self.excluded.write.mode(mode).parquet(path)
+        return path
+
 
 def validate_labels(corpus: DataFrame, label_col: str = "sentiment",
                     out_col: str = "label") -> ValidatedLabels:

@@ -125,12 +125,12 @@ def load_word_vectors(path: str) -> Word2VecModel | None:
     try:
         return Word2VecModel.load(path)
     except Exception as exc:  # an absent path surfaces as a JVM error
-        if _is_missing_path(exc):
+        if is_missing_path(exc):
             return None
         raise
 
 
-def _is_missing_path(exc: Exception) -> bool:
+def is_missing_path(exc: Exception) -> bool:
     text = str(exc)
     return any(s in text for s in ("does not exist", "PATH_NOT_FOUND", "FileNotFoundException",
                                    "InvalidInputException"))

@@ -171,10 +171,3 @@ class ModelStore:
     def load(self, names) -> dict[str, PipelineModel]:
         """Load each named classifier once; unknown names are rejected first."""
         return {n: PipelineModel.load(self.path(n)) for n in check_names(names)}
-
-    def has(self, name: str) -> bool:
-        try:
-            PipelineModel.load(self.path(name))
-            return True
-        except Exception:
-            return False

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarity.session import cut_lineage
+
 BUCKET_BITS = 16
 
 # Bucket tables up to this many rows are broadcast to the join; larger ones
@@ -44,7 +46,7 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
     already cut its lineage (needed when ``on`` refers to its columns).
     """
     if not checkpointed:
-        small = small.checkpoint(eager=True)
+        small = cut_lineage(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
@@ -74,7 +76,7 @@ def _attach_offsets(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
     renamed = offsets.select(*[F.col(c).alias(prefix + c) for c in group_cols],
                              F.col("_bucket").alias(prefix + "_bucket"),
                              "_in_bucket", "_before", "_group_rows")
-    small = renamed.checkpoint(eager=True)
+    small = cut_lineage(renamed)
     cond = _null_safe_on(keyed, small, group_cols, prefix) & \
         (keyed["_bucket"] == small[prefix + "_bucket"])
     joined = join_bounded(keyed, small, cond, checkpointed=True)
@@ -143,8 +145,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
     pieces = max(1, -(-n_rows // ROWS_PER_RANGE))
     order = F.desc(order_col) if descending else F.asc(order_col)
     ranged = (df.repartitionByRange(pieces, *[F.col(c) for c in group_cols], order)
-              .withColumn("_piece", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn("_piece", F.spark_partition_id()))
+    ranged = cut_lineage(ranged)
     piece_sums = ranged.groupBy(*group_cols, "_piece").agg(
         *[F.sum(c).alias(f"_piece_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_piece") \

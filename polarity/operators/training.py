@@ -116,7 +116,11 @@ def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
 
 def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFAULT_SEED,
                    overwrite: bool = False) -> dict[str, PipelineModel]:
-    """Fit vectors and classifiers on the valid train rows and save them all."""
+    """Fit vectors and classifiers on the valid train rows and save them all.
+
+    Rows whose label is not 0 or 1 are counted per split and left out.
+    """
+    validate_labels(corpus).report_excluded("training corpus")
     train = labelled_rows(corpus, "train")
     features, _ = fit_feature_model(train, store.vectors_path, seed)
     models = train_classifiers(train, features, names, seed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polarity.operators import corpus as ops
 from polarity.plans import sql_common as q
-from polarity.session import DEFAULT_SEED, read_table
+from polarity.session import DEFAULT_SEED, read_table, work_dir
 from polarity.sources.reviews import review_rows
 from polarity.sources.sentences import labelled_lines
 
@@ -96,9 +96,16 @@ FROM (SELECT split,
 """
 
 
-def to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with a valid 0/1 label as (split, row_index, label double)."""
+def to_feature_table(spark: SparkSession, data_dir: str,
+                     quarantine_dir: str | None = None) -> DataFrame:
+    """Rows with a valid 0/1 label as (split, row_index, label double).
+
+    Rows with any other label are written, raw label included, to
+    ``quarantine_dir`` (a fresh folder by default) and counted per split.
+    """
     checked = ops.validate_labels(read_table(spark, data_dir, "corpus_rows"))
+    checked.quarantine(quarantine_dir or work_dir(spark, "quarantine"))
+    checked.report_excluded("corpus_rows")
     return checked.valid.select("split", "row_index", "label")
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from polarity.functions.labels import label_value
 from polarity.operators import metrics
+from polarity.operators.corpus import validate_labels
 from polarity.operators.features import (
     MIN_COUNT,
     VECTOR_SIZE,
     embed_documents as embed_join,
-    fit_word_vectors as fit_vectors,
     load_or_fit_word_vectors as load_or_fit,
+    is_missing_path,
     load_word_vectors,
     prepare_terms,
     word_vector_table,
@@ -45,7 +46,7 @@ from polarity.session import (
 )
 
 # Bumped whenever the feature or model settings change, so stores never go stale.
-STORE_VERSION = "1"
+STORE_VERSION = "2"
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +65,18 @@ def shared_store(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 
 def saved_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
                  seed: int = DEFAULT_SEED) -> tuple[ModelStore, dict]:
-    """Load the named saved models, training and saving the store first if needed."""
+    """Load the named saved models, training and saving the store first if needed.
+
+    A store left incomplete by an interrupted run is trained again in full.
+    """
     names = check_names(names)
     store = shared_store(spark, data_dir, seed)
-    if not all(store.has(n) for n in MODEL_NAMES):
-        try:
-            train_and_save(_corpus(spark, data_dir), store, MODEL_NAMES, seed)
-        except Exception:
-            # Another job may have saved the same store meanwhile; use it.
-            if not all(store.has(n) for n in MODEL_NAMES):
-                raise
+    try:
+        return store, store.load(names)
+    except Exception as exc:  # a missing model surfaces as a JVM error
+        if not is_missing_path(exc):
+            raise
+    train_and_save(_corpus(spark, data_dir), store, MODEL_NAMES, seed, overwrite=True)
     return store, store.load(names)
 
 
@@ -83,10 +86,9 @@ def _vectors_table(model) -> DataFrame:
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit 25-dimensional skip-gram vectors on the valid train rows; save and list them."""
-    train = prepare_terms(labelled_rows(_corpus(spark, data_dir), "train"))
-    model = fit_vectors(train.select("terms"), VECTOR_SIZE, MIN_COUNT, seed)
-    model.save(work_dir(spark, "word-vectors"))
-    return _vectors_table(model)
+    train = labelled_rows(_corpus(spark, data_dir), "train")
+    features, _ = fit_feature_model(train, work_dir(spark, "word-vectors"), seed)
+    return _vectors_table(features.stages[-1])
 
 
 def load_or_fit_word_vectors(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -113,7 +115,11 @@ def embed_documents(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 
 def featurize_training(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Valid train rows as (row_index, features, label), vectors loaded or fitted."""
+    """Valid train rows as (row_index, features, label), vectors loaded or fitted.
+
+    Rows with an invalid label are counted per split and left out.
+    """
+    validate_labels(_corpus(spark, data_dir)).report_excluded("corpus_rows")
     train = labelled_rows(_corpus(spark, data_dir), "train")
     features, _ = fit_feature_model(train, shared_store(spark, data_dir, seed).vectors_path, seed)
     return features.transform(train).select(

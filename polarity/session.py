@@ -78,3 +78,14 @@ def spread_rows(df):
     if df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small derived tables that are counted and then joined: the count
+    and the join read the same stored rows, and a lost executor does not
+    recompute the scan behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,19 +24,28 @@ TRIGGER_SECONDS = 60
 DEFAULT_DURATION_SECONDS = 120
 
 
-def score_lines(lines: DataFrame, models: dict[str, PipelineModel],
-                text_col: str = "text") -> DataFrame:
-    """(model, scored_at, original_text, prediction) for each line and model.
+def lines_to_messages(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """Each line as the text to clean and an untouched copy for the log."""
+    return lines.select(F.col(text_col).alias("text"), F.col(text_col).alias("original_text"))
+
+
+def stamp_predictions(scored: DataFrame) -> DataFrame:
+    """Keep model, processing time, original text and prediction.
 
-    ``scored_at`` is ``current_timestamp()``, which a streaming query fixes
-    once per micro-batch, so all rows and models of a batch share it.
+    ``current_timestamp()`` is fixed once per micro-batch in a streaming
+    query, so all rows and models of a batch share one time.
     """
-    rows = lines.select(F.col(text_col).alias("text"), F.col(text_col).alias("original_text"))
-    scored = score_with_models(rows, models, ["original_text"])
     return scored.select("model", F.current_timestamp().alias("scored_at"),
                          "original_text", "prediction")
 
 
+def score_lines(lines: DataFrame, models: dict[str, PipelineModel],
+                text_col: str = "text") -> DataFrame:
+    """(model, scored_at, original_text, prediction) for each line and model."""
+    messages = lines_to_messages(lines, text_col)
+    return stamp_predictions(score_with_models(messages, models, ["original_text"]))
+
+
 @dataclass
 class LogPaths:
     """Where a scoring stream writes: the log root and its checkpoint."""

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from polarity.plans import corpus_jobs as jobs
-from tests.oracle import assert_same, run_sql
+from tests.sql_check import assert_same, run_sql
 
-ORACLES = [
+SQL_CASES = [
     ("conform_corpus", jobs.conform_corpus, jobs.CONFORM_CORPUS_SQL, False),
     ("read_review_folders", jobs.read_review_folders, jobs.READ_REVIEW_FOLDERS_SQL, False),
     ("read_labelled_lines", jobs.read_labelled_lines, jobs.READ_LABELLED_LINES_SQL, False),
@@ -20,7 +20,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql,ordered", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name,job,sql,ordered", SQL_CASES, ids=[o[0] for o in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name, job, sql, ordered):
     data_dir = request.getfixturevalue(folder)

@@ -6,9 +6,9 @@ import pytest
 
 from polarity.operators import metrics
 from polarity.plans import metric_jobs as jobs
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
-ORACLES = [
+SQL_CASES = [
     ("confusion_counts", jobs.confusion_counts, jobs.CONFUSION_COUNTS_SQL),
     ("f1_score", jobs.f1_score, jobs.F1_SCORE_SQL),
     ("audit_predictions", jobs.audit_predictions, jobs.AUDIT_PREDICTIONS_SQL),
@@ -18,7 +18,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[o[0] for o in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)

@@ -12,7 +12,7 @@ from polarity.operators.training import labelled_rows, train_and_save
 from polarity.plans import model_jobs as jobs
 from polarity.plans import text_jobs
 from polarity.session import read_table, work_dir
-from tests.oracle import run_sql
+from tests.sql_check import run_sql
 
 
 def _valid_test_count(data_dir):

@@ -6,9 +6,9 @@ import pytest
 
 from polarity.functions import text
 from polarity.plans import text_jobs as jobs
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
-ORACLES = [
+SQL_CASES = [
     ("strip_mentions_hashtags", jobs.strip_mentions_hashtags, jobs.STRIP_MENTIONS_HASHTAGS_SQL),
     ("strip_links", jobs.strip_links, jobs.STRIP_LINKS_SQL),
     ("strip_markup", jobs.strip_markup, jobs.STRIP_MARKUP_SQL),
@@ -21,7 +21,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[o[0] for o in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
