@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 
 def interval_start(ts_col: str, seconds: int = 60):
@@ -37,7 +38,15 @@ def start_interval_counts(stream: DataFrame, ts_col: str, out_dir: str, checkpoi
 
 
 def interval_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final line count per non-empty interval from the written partials."""
-    partials = spark.read.parquet(out_dir)
+    """Final line count per non-empty interval from the written partials.
+
+    A stream that delivered no batch leaves no partials and gives no rows.
+    """
+    try:
+        partials = spark.read.parquet(out_dir)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], "batch_start timestamp, n_lines long")
     return (partials.groupBy("batch_start").agg(F.sum("n_lines").cast("long").alias("n_lines"))
             .where(F.col("n_lines") > 0))
