@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from polarity.operators import metrics
 from polarity.operators.logs import prediction_log_profile as profile_log

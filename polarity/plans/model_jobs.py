@@ -25,8 +25,8 @@ from polarity.operators.features import (
     embed_documents as embed_join,
     load_or_fit_word_vectors as load_or_fit,
     is_missing_path,
-    load_word_vectors,
     prepare_terms,
+    text_stages,
     word_vector_table,
 )
 from polarity.operators.models import MODEL_NAMES, ModelStore, check_names, score_with_models
@@ -102,8 +102,10 @@ def load_or_fit_word_vectors(spark: SparkSession, data_dir: str, path: str | Non
 
 
 def _store_vectors(spark: SparkSession, data_dir: str, seed: int):
-    store, _ = saved_models(spark, data_dir, MODEL_NAMES, seed)
-    return load_word_vectors(store.vectors_path)
+    """The data folder's saved word vectors, fitted and saved there first if absent."""
+    train = labelled_rows(_corpus(spark, data_dir), "train")
+    features, _ = fit_feature_model(train, shared_store(spark, data_dir, seed).vectors_path, seed)
+    return features.stages[-1]
 
 
 def embed_documents(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -128,10 +130,10 @@ def featurize_training(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 def featurize_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Test rows with their original text and features from the saved vectors."""
-    _, models = saved_models(spark, data_dir, ["logreg"], seed)
     from pyspark.ml import PipelineModel
 
-    features = PipelineModel(stages=models["logreg"].stages[:-1])
+    vectors = _store_vectors(spark, data_dir, seed).setInputCol("terms").setOutputCol("features")
+    features = PipelineModel(stages=text_stages() + [vectors])
     test = spread_rows(_corpus(spark, data_dir).where(F.col("split") == "test")) \
         .withColumn("label", label_value("sentiment"))
     return features.transform(test).select(
