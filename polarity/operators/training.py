@@ -8,6 +8,8 @@ scan repeatedly are persisted for the duration of the fits.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -96,19 +98,27 @@ def fit_ready(df: DataFrame, spread: bool = False) -> DataFrame:
 
 def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
                       seed: int = DEFAULT_SEED) -> dict[str, PipelineModel]:
-    """Fit each named classifier on the shared features of ``train``."""
+    """Fit each named classifier on the shared features of ``train``.
+
+    The fits are independent distributed jobs over the same cached table, so
+    they run concurrently.
+    """
     names = check_names(names)
     feats = feature_model.transform(train).select("features", "label")
     staged = {}
     try:
-        out = {}
         for name in names:
             spread = name in CPU_BOUND_FAMILIES
             if spread not in staged:
                 staged[spread] = fit_ready(feats, spread=spread)
-            fitted = classifier(name, seed).fit(staged[spread])
-            out[name] = PipelineModel(stages=list(feature_model.stages) + [fitted])
-        return out
+
+        def fit(name):
+            return name, classifier(name, seed).fit(staged[name in CPU_BOUND_FAMILIES])
+
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            fitted = dict(pool.map(fit, names))
+        return {name: PipelineModel(stages=list(feature_model.stages) + [fitted[name]])
+                for name in names}
     finally:
         for cached in staged.values():
             cached.unpersist()
