@@ -1,4 +1,4 @@
-"""Corpus jobs against their reference SQL and their stated laws."""
+"""Corpus jobs against the SQL of their expected results and their stated laws."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", SQL_CASES, ids=[o[0] for o in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql, ordered):
+def test_matches_expected_sql(spark, request, folder, name, job, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     n = assert_same(job(spark, data_dir), sql, data_dir, ordered=ordered)
     assert n > 0

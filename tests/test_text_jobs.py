@@ -1,4 +1,4 @@
-"""Text jobs against their reference SQL and the documented cases."""
+"""Text jobs against the SQL of their expected results and the documented cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[o[0] for o in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(job(spark, data_dir), sql, data_dir) > 0
 
