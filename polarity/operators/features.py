@@ -141,22 +141,23 @@ def embed_documents(docs: DataFrame, vectors: DataFrame, key_cols: list[str],
                     word_col: str = "word", vector_col: str = "vector") -> DataFrame:
     """Average word vectors per document as a join, for vocabularies of any size.
 
-    ``vectors`` is a (word, vector array<double>) table.  Each term occurrence
-    is joined to its vector (the planner broadcasts the table when it is small
-    and shuffles otherwise; adaptive execution splits a hot word's partition),
-    vectors are summed per document and divided by the document's total number
-    of terms.  Documents without a known term get the zero vector.
+    ``vectors`` is a (word, vector array<double>) table.  Every term occurrence
+    is left-joined to its vector (the planner broadcasts the table when it is
+    small and shuffles otherwise; adaptive execution splits a hot word's
+    partition), so unknown terms stay in the count.  Per document the known
+    vectors are summed and divided by the number of occurrences; rows that
+    share a key must be copies, and their occurrences cancel out in that ratio.
+    Documents without a known term get the zero vector.
     """
     dim_row = vectors.select(F.size(vector_col).alias("d")).limit(1).collect()
     dim = dim_row[0][0] if dim_row else 0
-    docs = docs.withColumn("_n_terms", F.size(terms_col))
     occurrences = docs.select(*key_cols, F.explode(terms_col).alias("_term"))
     found = occurrences.join(vectors.select(F.col(word_col).alias("_term"),
-                                            F.col(vector_col).alias("_vec")), "_term")
+                                            F.col(vector_col).alias("_vec")), "_term", "left")
     summed = (found.groupBy(*key_cols)
-              .agg(*[F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]))
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   *[F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]))
     joined = docs.join(summed, key_cols, "left")
-    parts = [F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) /
-             F.greatest(F.col("_n_terms"), F.lit(1)) for i in range(dim)]
+    parts = [F.coalesce(F.col(f"_s{i}") / F.col("_n"), F.lit(0.0)) for i in range(dim)]
     out = joined.withColumn(features_col, F.array(*parts).cast("array<double>"))
-    return out.drop("_n_terms", *[f"_s{i}" for i in range(dim)])
+    return out.drop("_n", *[f"_s{i}" for i in range(dim)])

@@ -142,3 +142,12 @@ def test_planted_signal_is_learned(spark):
     from polarity.operators import metrics
     for r in metrics.with_f1(metrics.confusion_counts(scored, ["model"])).collect():
         assert r.f1 >= 0.95, r
+
+
+def test_copied_rows_embed_like_single_rows(spark):
+    vectors = spark.createDataFrame([("w", [2.0, 4.0])], "word string, vector array<double>")
+    docs = spark.createDataFrame([(1, ["w", "x"]), (1, ["w", "x"]), (2, ["w"])],
+                                 "id int, terms array<string>")
+    got = sorted((r.id, tuple(r.features))
+                 for r in feats.embed_documents(docs, vectors, ["id"]).collect())
+    assert got == [(1, (1.0, 2.0)), (1, (1.0, 2.0)), (2, (2.0, 4.0))]
