@@ -168,3 +168,20 @@ def test_valid_rows_exclude_bad_labels(spark, odd):
     rows = labelled_rows(read_table(spark, odd, "corpus_rows"), None)
     assert rows.where(~F.col("label").isin(0.0, 1.0)).count() == 0
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_socket_source_is_configured_without_connecting(spark):
+    # Building the streaming table opens no connection; only starting a query would.
+    lines = read_line_stream(spark, host="localhost", port=9)
+    assert lines.isStreaming
+    assert lines.columns == ["text"]
+    with pytest.raises(ValueError):
+        read_line_stream(spark)
+    with pytest.raises(ValueError):
+        read_line_stream(spark, folder="/x", host="h", port=1)
+
+
+def test_interval_counts_of_an_idle_stream_are_empty(spark):
+    from polarity.streaming.batches import interval_counts
+
+    assert interval_counts(spark, work_dir(spark, "idle") + "/partials").count() == 0
