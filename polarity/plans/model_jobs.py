@@ -54,7 +54,12 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_store(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> ModelStore:
-    """The model store of a data folder, under the checkpoint root."""
+    """The model store of a data folder, under the checkpoint root.
+
+    The store's name depends on the folder, the settings and, for a local
+    folder, the corpus file's modification time, so changed local data gets a
+    new store; on remote storage pass a fresh data folder for new data.
+    """
     path = table_path(data_dir, "corpus_rows")
     stamp = str(os.path.getmtime(path)) if os.path.exists(path) else ""
     key = "|".join([STORE_VERSION, os.path.abspath(data_dir), stamp, str(seed),
