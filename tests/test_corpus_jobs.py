@@ -80,3 +80,21 @@ def test_shuffle_and_index_is_a_permutation(spark, request, folder):
     assert again == {(r.split, r.row_index): r.position for r in rows}
     order = [ri for _, ri in sorted(by_split["train"])]
     assert order != sorted(order, key=int)
+
+
+def test_invalid_labels_are_quarantined_and_counted(spark):
+    from polarity.operators.corpus import validate_labels
+    from polarity.session import work_dir
+
+    # Made-up corpus rows with valid, padded, decimal and invalid labels.
+    rows = [("train", "0", "a", "1"), ("train", "1", "b", " 0"), ("train", "2", "c", "1.0"),
+            ("train", "3", "d", "positive"), ("test", "0", "e", None), ("test", "1", "f", "7")]
+    df = spark.createDataFrame(rows, "split string, row_index string, text string, "
+                                     "sentiment string")
+    checked = validate_labels(df)
+    assert sorted((r.row_index, r.label) for r in checked.valid.where("split = 'train'")
+                  .collect()) == [("0", 1.0), ("1", 0.0), ("2", 1.0)]
+    assert checked.report_excluded() == {"train": 1, "test": 2}
+    path = checked.quarantine(work_dir(spark, "quarantine-test"))
+    kept = sorted((r.split, r.row_index, r.sentiment) for r in spark.read.parquet(path).collect())
+    assert kept == [("test", "0", None), ("test", "1", "7"), ("train", "3", "positive")]
