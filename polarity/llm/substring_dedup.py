@@ -53,8 +53,26 @@ def _anchors(words: _Words, length: int, window: int) -> tuple[np.ndarray, np.nd
     return at, hashes[at].view(np.int64)
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id`` and ``starts``: where windows begin that also start in an earlier document."""
+def _in_several_documents(windows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one document."""
+    spread = windows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return windows.join(spread.where("first < last").select(key), key)
+
+
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents whose whole text an earlier document has."""
+    digests = written(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")), "digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return digests.join(first, "digest").where("first < doc_id").select("doc_id").distinct()
+
+
+def repeated_windows(docs: DataFrame, copies: DataFrame,
+                     window: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id`` and ``starts``: where windows begin that also start in an earlier document.
+
+    The documents in ``copies`` are left out; an earlier document has the whole of them.
+    """
     half = window // 2
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +100,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     anchors = written(texts.mapInArrow(find_anchors, "doc_id long, at int, hash long"), "anchors")
-    shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    candidates = (anchors.join(shared.where("first < last").select("hash"), "hash")
+    # Copies share all their windows with their original, which stands for them from here on.
+    repeated = written(_in_several_documents(anchors, "hash").join(copies, "doc_id", "left_anti"),
+                       "repeated-anchors")
+    candidates = (_in_several_documents(repeated, "hash")
                   .groupBy("doc_id").agg(F.collect_set("at").alias("anchors")))
     windows = written(texts.join(candidates, "doc_id")
                       .mapInArrow(extend, "doc_id long, start int, digest binary"), "windows")
@@ -105,28 +125,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             kept, totals, removed = [], [], []
-            for text, starts in zip(batch["text"].to_pylist(), batch["starts"].to_pylist(),
-                                    strict=True):
+            for text, starts, copied in zip(*(batch[c].to_pylist() for c in ("text", *marks)),
+                                            strict=True):
                 words = _Words(text).words
                 edges = np.zeros(len(words) + window + 1, np.int64)
                 if starts:
                     edges[starts] += 1
                     edges[np.array(starts) + window] -= 1
                 gone = np.cumsum(edges)[:len(words)] > 0
+                if copied and len(words) >= window:
+                    gone[:] = True
                 kept.append(b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)
                             .decode())
                 totals.append(len(words))
                 removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.drop_columns(["starts"]).columns, pa.array(kept, pa.string()),
+                [*batch.drop_columns(marks).columns, pa.array(kept, pa.string()),
                  pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
                 [*names, "kept_text", "n_words", "n_removed"])
 
-    own = docs.drop("starts", "kept_text", "n_words", "n_removed")
+    marks = ["starts", "copied"]
+    own = docs.drop(*marks, "kept_text", "n_words", "n_removed")
     names = own.columns
     schema = StructType([*own.schema.fields, StructField("kept_text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return (own.join(repeated_windows(docs, window), "doc_id", "left").select(*names, "starts")
+    copies = written(copied_documents(docs), "copies")
+    return (own.join(repeated_windows(docs, copies, window), "doc_id", "left")
+            .join(copies.withColumn("copied", F.lit(True)), "doc_id", "left").select(*names, *marks)
             .mapInArrow(cut, schema))
 
 
