@@ -27,12 +27,17 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="polarity", description="Sentiment jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
     a = sub.add_parser("assemble")
-    a.add_argument("data")
+    a.add_argument("data", help="folder of tables, or with --files of raw files")
     a.add_argument("out")
+    a.add_argument("--files", nargs=3, metavar=("TWEETS_CSV", "REVIEWS", "SENTENCES"),
+                   help="raw files in DATA: the tweet CSV, the review folder, the sentence files")
     t = sub.add_parser("train")
     t.add_argument("data")
     t.add_argument("store")
+    t.add_argument("--csv", action="store_true", help="DATA holds the CSV files of a corpus")
     t.add_argument("--overwrite", action="store_true")
+    t.add_argument("--vector-partitions", type=int, default=None,
+                   help="partitions the word vectors train in (default 1)")
     u = sub.add_parser("tune")
     u.add_argument("family")
     u.add_argument("data")
@@ -41,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("evaluate")
     e.add_argument("data")
     e.add_argument("store")
+    e.add_argument("--csv", action="store_true", help="DATA holds the CSV files of a corpus")
     e.add_argument("--models", nargs="+", default=list(MODEL_NAMES))
     s = sub.add_parser("stream")
     s.add_argument("store")
@@ -59,6 +65,17 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _corpus(spark, args):
+    """The corpus in ``args.data``: its table, or the CSV files that ``assemble`` wrote."""
+    if args.csv:
+        from polarity.sources.corpus_csv import read_corpus_csv
+
+        return read_corpus_csv(spark, args.data)
+    from polarity.session import read_table
+
+    return read_table(spark, args.data, "corpus_rows")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
@@ -76,19 +93,19 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"polarity-{args.command}")
     if args.command == "assemble":
-        from polarity.plans.file_jobs import build_corpus
-        from polarity.session import read_table
+        from polarity.plans.file_jobs import assemble_corpus, assemble_corpus_from_files
 
-        build_corpus(read_table(spark, args.data, "tweets"),
-                     read_table(spark, args.data, "review_files"),
-                     read_table(spark, args.data, "sentence_lines"), args.out)
+        if args.files:
+            tweets, reviews, sentences = (f"{args.data.rstrip('/')}/{f}" for f in args.files)
+            assemble_corpus_from_files(spark, tweets, reviews, sentences, args.out)
+        else:
+            assemble_corpus(spark, args.data, args.out)
     elif args.command == "train":
         from polarity.operators.models import ModelStore
         from polarity.operators.training import train_and_save
-        from polarity.session import read_table
 
-        train_and_save(read_table(spark, args.data, "corpus_rows"), ModelStore(args.store),
-                       MODEL_NAMES, overwrite=args.overwrite)
+        train_and_save(_corpus(spark, args), ModelStore(args.store), MODEL_NAMES,
+                       overwrite=args.overwrite, vector_partitions=args.vector_partitions)
     elif args.command == "tune":
         from polarity.plans.tuning_jobs import select_best_model
 
@@ -98,10 +115,9 @@ def main(argv: list[str] | None = None) -> int:
         from polarity.operators import metrics
         from polarity.operators.models import ModelStore, score_with_models
         from polarity.operators.training import labelled_rows
-        from polarity.session import read_table
 
         models = ModelStore(args.store).load(args.models)
-        test = labelled_rows(read_table(spark, args.data, "corpus_rows"), "test")
+        test = labelled_rows(_corpus(spark, args), "test")
         scored = score_with_models(test, models, ["row_index", "label"])
         metrics.with_f1(metrics.confusion_counts(scored, ["model"])).show()
     elif args.command == "stream":

@@ -12,8 +12,6 @@ unknown ones included; no known term gives the zero vector.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
@@ -30,10 +28,9 @@ WINDOW_SIZE = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
 
-# Training rows per Word2Vec partition: small corpora train in one partition
-# (reproducible for a seed), large ones spread over many.
-ROWS_PER_VECTOR_PARTITION = 250_000
-MAX_VECTOR_PARTITIONS = 1000
+# Partitions that Word2Vec trains in.  One is reproducible for a seed; more train a
+# large corpus faster and give other vectors, so the number never follows the data.
+VECTOR_PARTITIONS = 1
 
 
 def text_stages(text_col: str = "text", terms_col: str = "terms") -> list:
@@ -64,10 +61,6 @@ def vocabulary(terms_df: DataFrame, min_count: int = MIN_COUNT,
             .where(F.col("n") >= min_count))
 
 
-def vector_partitions(n_rows: int) -> int:
-    return max(1, min(MAX_VECTOR_PARTITIONS, math.ceil(n_rows / ROWS_PER_VECTOR_PARTITION)))
-
-
 def word2vec(terms_col: str = "terms", features_col: str = "features",
              vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
              seed: int = DEFAULT_SEED, num_partitions: int = 1) -> Word2Vec:
@@ -80,12 +73,8 @@ def fit_word_vectors(terms_df: DataFrame, vector_size: int = VECTOR_SIZE,
                      min_count: int = MIN_COUNT, seed: int = DEFAULT_SEED,
                      num_partitions: int | None = None, terms_col: str = "terms",
                      features_col: str = "features") -> Word2VecModel:
-    """Fit skip-gram vectors on a table of term arrays.
-
-    ``num_partitions`` defaults to one per ``ROWS_PER_VECTOR_PARTITION`` rows.
-    """
-    if num_partitions is None:
-        num_partitions = vector_partitions(terms_df.count())
+    """Fit skip-gram vectors on a table of term arrays, in VECTOR_PARTITIONS by default."""
+    num_partitions = num_partitions or VECTOR_PARTITIONS
     est = word2vec(terms_col, features_col, vector_size, min_count, seed, num_partitions)
     return est.fit(terms_df.select(terms_col))
 
@@ -102,13 +91,15 @@ class WordVectorMismatch(ValueError):
 def load_or_fit_word_vectors(path: str, terms_df: DataFrame, vector_size: int = VECTOR_SIZE,
                              min_count: int = MIN_COUNT, seed: int = DEFAULT_SEED,
                              num_partitions: int | None = None,
-                             terms_col: str = "terms") -> tuple[Word2VecModel, bool]:
+                             terms_col: str = "terms",
+                             overwrite: bool = False) -> tuple[Word2VecModel, bool]:
     """Load the vectors saved at ``path`` or fit and save them there.
 
     Returns the model and whether it was fitted now.  A saved model whose size
     or minimum count differs from the request is an error, never reused silently.
+    With ``overwrite`` saved vectors are replaced by newly fitted ones.
     """
-    model = load_word_vectors(path)
+    model = None if overwrite else load_word_vectors(path)
     if model is not None:
         if model.getVectorSize() != vector_size or model.getMinCount() != min_count:
             raise WordVectorMismatch(
@@ -116,7 +107,7 @@ def load_or_fit_word_vectors(path: str, terms_df: DataFrame, vector_size: int =
                 f"{model.getMinCount()}, not {vector_size} and {min_count}")
         return model.setInputCol(terms_col), False
     model = fit_word_vectors(terms_df, vector_size, min_count, seed, num_partitions, terms_col)
-    model.save(path)
+    (model.write().overwrite() if overwrite else model.write()).save(path)
     return model, True
 
 

@@ -25,7 +25,7 @@ from polarity.operators.features import (
     text_stages,
 )
 from polarity.operators.models import ModelStore, check_names, classifier
-from polarity.session import DEFAULT_SEED, spread_rows
+from polarity.session import DEFAULT_SEED, path_exists, spread_rows
 
 
 def labelled_rows(corpus: DataFrame, split: str | None, valid_only: bool = True) -> DataFrame:
@@ -45,7 +45,8 @@ def labelled_rows(corpus: DataFrame, split: str | None, valid_only: bool = True)
 def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
                       seed: int = DEFAULT_SEED, vector_size: int = VECTOR_SIZE,
                       min_count: int = MIN_COUNT,
-                      num_partitions: int | None = None) -> tuple[PipelineModel, bool]:
+                      num_partitions: int | None = None,
+                      overwrite: bool = False) -> tuple[PipelineModel, bool]:
     """Text stages plus word vectors fitted on ``train`` (or loaded from ``vectors_path``).
 
     Returns the feature model and whether the vectors were fitted now; fitted
@@ -55,7 +56,8 @@ def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
     try:
         if vectors_path:
             w2v, fitted = load_or_fit_word_vectors(vectors_path, prepared, vector_size,
-                                                   min_count, seed, num_partitions)
+                                                   min_count, seed, num_partitions,
+                                                   overwrite=overwrite)
         else:
             w2v, fitted = fit_word_vectors(prepared, vector_size, min_count, seed,
                                            num_partitions), True
@@ -125,14 +127,22 @@ def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
 
 
 def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFAULT_SEED,
-                   overwrite: bool = False) -> dict[str, PipelineModel]:
+                   overwrite: bool = False,
+                   vector_partitions: int | None = None) -> dict[str, PipelineModel]:
     """Fit vectors and classifiers on the valid train rows and save them all.
 
-    Rows whose label is not 0 or 1 are counted per split and left out.
+    Rows whose label is not 0 or 1 are counted per split and left out.  Without
+    ``overwrite`` a classifier that is already saved fails the run before any fit; with it
+    the word vectors are fitted anew together with the classifiers.
     """
+    if not overwrite:
+        taken = [n for n in check_names(names) if path_exists(corpus.sparkSession, store.path(n))]
+        if taken:
+            raise FileExistsError(f"already saved in {store.root}: {', '.join(taken)}")
     validate_labels(corpus).report_excluded("training corpus")
     train = labelled_rows(corpus, "train")
-    features, _ = fit_feature_model(train, store.vectors_path, seed)
+    features, _ = fit_feature_model(train, store.vectors_path, seed,
+                                    num_partitions=vector_partitions, overwrite=overwrite)
     models = train_classifiers(train, features, names, seed)
     for name, model in models.items():
         store.save(name, model, overwrite=overwrite)

@@ -20,6 +20,8 @@ from polarity.streaming.scoring import (
 )
 
 STREAM_LINES_SCHEMA = "msg_seq long, received_at timestamp, line string"
+#: Bounds a micro-batch of the scoring stream when a backlog of files is waiting.
+FILES_PER_TRIGGER = 100
 PREDICTION_LOG_SCHEMA = ("model string, scored_at timestamp, original_text string, "
                          "prediction double")
 
@@ -60,7 +62,8 @@ FROM prediction_log
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, "stream_lines", STREAM_LINES_SCHEMA) \
+    return read_table_stream(spark, data_dir, "stream_lines", STREAM_LINES_SCHEMA,
+                             FILES_PER_TRIGGER) \
         .select(F.col("line").alias("text"))
 
 

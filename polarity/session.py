@@ -57,6 +57,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/polarity/{purpose}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

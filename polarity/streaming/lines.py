@@ -34,9 +34,12 @@ def read_line_stream(spark: SparkSession, folder: str | None = None, host: str |
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``{data_dir}/{name}.parquet`` as it arrives."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream the Parquet table ``{data_dir}/{name}.parquet`` as it arrives.
+
+    The table is one file or a folder of part files; the pattern in its path lets the
+    file source take either.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")

@@ -9,6 +9,8 @@ and an empty trigger writes nothing.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -60,9 +62,9 @@ class LogPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    @property
-    def compacted(self) -> str:
-        return f"{self.root}/compacted"
+    def new_compacted(self) -> str:
+        """A fresh folder for the compacted log of one run."""
+        return f"{self.root}/compacted-{uuid.uuid4().hex}"
 
 
 def write_log_stream(scored: DataFrame, log_root: str, checkpoint: str,
@@ -91,23 +93,35 @@ def start_scoring(lines: DataFrame, models: dict[str, PipelineModel], paths: Log
                             trigger_seconds, available_now)
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop the query once the micro-batch that is running, if any, has been written."""
+    while query.isActive and (query.status["isTriggerActive"]
+                              or query.status["message"].startswith("Initializing")):
+        time.sleep(0.1)
+    query.stop()
+
+
 def run_stream_for(spark: SparkSession, lines: DataFrame, models: dict[str, PipelineModel],
                    paths: LogPaths, duration_seconds: float = DEFAULT_DURATION_SECONDS,
                    trigger_seconds: int = TRIGGER_SECONDS, available_now: bool = False,
-                   compact: bool = True) -> DataFrame:
+                   compact: bool = True, files_per_model: int = 1) -> DataFrame:
     """Score for ``duration_seconds`` (or until the input is consumed), stop, compact.
 
-    Returns the compacted log read back (or the log itself without compaction).
+    A batch that is running when the time is up is finished first; limit the files per
+    trigger of ``lines`` to bound it.  Returns the compacted log read back (or the log
+    itself without compaction).  Another run on the same root goes on from the checkpoint
+    and compacts the whole log into a new folder.
     """
     query = start_scoring(lines, models, paths, trigger_seconds, available_now)
     try:
         query.awaitTermination(duration_seconds)
     finally:
-        query.stop()
+        stop_after_batch(query)
     if query.exception() is not None:
         raise query.exception()
     from polarity.sources.prediction_log import read_prediction_log
 
     if not compact:
         return read_prediction_log(spark, paths.log).drop("hand_label")
-    return compact_prediction_log(spark, paths.log, paths.compacted, list(models))
+    return compact_prediction_log(spark, paths.log, paths.new_compacted(), list(models),
+                                  files_per_model=files_per_model)
