@@ -12,6 +12,8 @@ unknown ones included; no known term gives the zero vector.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions.text import clean_text_sql, stop_words, tokenize_sql
-from polarity.session import DEFAULT_SEED
+from polarity.session import DEFAULT_SEED, move_to_new
 
 # Word-vector settings of the sentiment jobs.
 VECTOR_SIZE = 25
@@ -73,10 +75,16 @@ def fit_word_vectors(terms_df: DataFrame, vector_size: int = VECTOR_SIZE,
                      min_count: int = MIN_COUNT, seed: int = DEFAULT_SEED,
                      num_partitions: int | None = None, terms_col: str = "terms",
                      features_col: str = "features") -> Word2VecModel:
-    """Fit skip-gram vectors on a table of term arrays, in VECTOR_PARTITIONS by default."""
+    """Fit skip-gram vectors on a table of term arrays, in VECTOR_PARTITIONS by default.
+
+    The rows are ordered by their content, so the vectors do not depend on how the table
+    was partitioned.
+    """
     num_partitions = num_partitions or VECTOR_PARTITIONS
     est = word2vec(terms_col, features_col, vector_size, min_count, seed, num_partitions)
-    return est.fit(terms_df.select(terms_col))
+    place = F.xxhash64(terms_col)
+    return est.fit(terms_df.select(terms_col).repartition(num_partitions, place)
+                   .sortWithinPartitions(place, terms_col))
 
 
 def word_vector_table(model: Word2VecModel) -> DataFrame:
@@ -107,7 +115,13 @@ def load_or_fit_word_vectors(path: str, terms_df: DataFrame, vector_size: int =
                 f"{model.getMinCount()}, not {vector_size} and {min_count}")
         return model.setInputCol(terms_col), False
     model = fit_word_vectors(terms_df, vector_size, min_count, seed, num_partitions, terms_col)
-    (model.write().overwrite() if overwrite else model.write()).save(path)
+    if overwrite:
+        model.write().overwrite().save(path)
+    else:
+        # Saved under a name of its own first: an interrupted save leaves nothing at ``path``.
+        draft = f"{path}-{uuid.uuid4().hex}"
+        model.save(draft)
+        move_to_new(terms_df.sparkSession, draft, path)
     return model, True
 
 
@@ -136,19 +150,23 @@ def embed_documents(docs: DataFrame, vectors: DataFrame, key_cols: list[str],
     is left-joined to its vector (the planner broadcasts the table when it is
     small and shuffles otherwise; adaptive execution splits a hot word's
     partition), so unknown terms stay in the count.  Per document the known
-    vectors are summed and divided by the number of occurrences; rows that
-    share a key must be copies, and their occurrences cancel out in that ratio.
-    Documents without a known term get the zero vector.
+    vectors are summed and divided by the number of occurrences.  Returns
+    ``key_cols`` and the features for every row of ``docs``, equal rows included;
+    documents without a known term get the zero vector.
     """
     dim_row = vectors.select(F.size(vector_col).alias("d")).limit(1).collect()
     dim = dim_row[0][0] if dim_row else 0
-    occurrences = docs.select(*key_cols, F.explode(terms_col).alias("_term"))
+    # Rows may share a key; those with other terms are told apart by the terms' hash, and
+    # equal ones are counted by their first term and repeated at the end.
+    occurrences = docs.select(*key_cols, F.xxhash64(terms_col).alias("_text"),
+                              F.posexplode_outer(terms_col).alias("_at", "_term"))
     found = occurrences.join(vectors.select(F.col(word_col).alias("_term"),
                                             F.col(vector_col).alias("_vec")), "_term", "left")
-    summed = (found.groupBy(*key_cols)
-              .agg(F.count(F.lit(1)).alias("_n"),
+    summed = (found.groupBy(*key_cols, "_text")
+              .agg(F.count("_at").alias("_n"),
+                   F.count_if(F.coalesce("_at", F.lit(0)) == 0).alias("_rows"),
                    *[F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]))
-    joined = docs.join(summed, key_cols, "left")
-    parts = [F.coalesce(F.col(f"_s{i}") / F.col("_n"), F.lit(0.0)) for i in range(dim)]
-    out = joined.withColumn(features_col, F.array(*parts).cast("array<double>"))
-    return out.drop("_n", *[f"_s{i}" for i in range(dim)])
+    parts = [F.coalesce(F.try_divide(f"_s{i}", "_n"), F.lit(0.0)) for i in range(dim)]
+    return (summed.select(*key_cols, F.array(*parts).cast("array<double>").alias(features_col),
+                          F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))))
+            .drop("col"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -19,7 +19,9 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, StopWordsRemover, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.session import DEFAULT_SEED
@@ -169,5 +171,20 @@ class ModelStore:
         writer.save(self.path(name))
 
     def load(self, names) -> dict[str, PipelineModel]:
-        """Load each named classifier once; unknown names are rejected first."""
-        return {n: PipelineModel.load(self.path(n)) for n in check_names(names)}
+        """Load each named classifier; unknown names are rejected first.
+
+        Stages that classifiers share, the word vectors above all, are loaded once.
+        """
+        spark = SparkSession.active()
+        stages: dict[str, Transformer] = {}
+        models = {}
+        for name in check_names(names):
+            path = self.path(name)
+            uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+            for at, uid in enumerate(uids):
+                if uid not in stages:
+                    stages[uid] = DefaultParamsReader.loadParamsInstance(
+                        PipelineSharedReadWrite.getStagePath(uid, at, len(uids), f"{path}/stages"),
+                        spark)
+            models[name] = PipelineModel(stages=[stages[uid] for uid in uids])
+        return models

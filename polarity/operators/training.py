@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.functions.labels import label_value
 from polarity.operators.corpus import validate_labels
 from polarity.operators.features import (
     MIN_COUNT,
@@ -34,9 +35,9 @@ def labelled_rows(corpus: DataFrame, split: str | None, valid_only: bool = True)
     With ``valid_only`` rows whose label is not 0 or 1 are left out; otherwise
     they are kept with a null label.
     """
-    checked = validate_labels(spread_rows(corpus))
-    rows = checked.valid if valid_only else checked.valid.unionByName(
-        checked.excluded.withColumn("label", F.lit(None).cast("double")))
+    rows = spread_rows(corpus).withColumn("label", label_value("sentiment"))
+    if valid_only:
+        rows = rows.where("label IS NOT NULL")
     if split is not None:
         rows = rows.where(F.col("split") == split)
     return rows.select("row_index", "text", "label")
@@ -69,33 +70,18 @@ def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
 
 # Rows per partition of a cached table that iterative fits scan many times:
 # each iteration is a job, so small tables do best in few partitions.
-ROWS_PER_FIT_PARTITION = 200_000
+ROWS_PER_FIT_PARTITION = 50_000
 
 
-# Families whose fits make few, CPU-heavy passes (tree ensembles) rather than
-# many light iterations; they get at least one partition per core.
-CPU_BOUND_FAMILIES = ("randforest",)
+def fit_ready(df: DataFrame, key_col: str = "row_index") -> DataFrame:
+    """Cache ``df`` for fits, about ``ROWS_PER_FIT_PARTITION`` rows a partition.
 
-
-def fit_ready(df: DataFrame, spread: bool = False) -> DataFrame:
-    """Materialize ``df`` for fits, about ``ROWS_PER_FIT_PARTITION`` rows a partition.
-
-    With ``spread`` there are at least as many partitions as cores.  The
-    caller unpersists the result.
+    The layout follows from the keys and the number of rows alone, so a seed gives
+    the same models on clusters of any size.  The caller unpersists the result.
     """
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = staged.count()
-    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-    if spread:
-        wanted = max(wanted, df.sparkSession.sparkContext.defaultParallelism)
-    current = staged.rdd.getNumPartitions()
-    if wanted == current:
-        return staged
-    sized = (staged.coalesce(wanted) if wanted < current else staged.repartition(wanted))
-    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    staged.unpersist()
-    return sized
+    partitions = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+    return (df.repartition(partitions, F.xxhash64(key_col)).sortWithinPartitions(key_col)
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
@@ -106,24 +92,15 @@ def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
     they run concurrently.
     """
     names = check_names(names)
-    feats = feature_model.transform(train).select("features", "label")
-    staged = {}
+    feats = fit_ready(feature_model.transform(train).select("row_index", "features", "label"))
     try:
-        for name in names:
-            spread = name in CPU_BOUND_FAMILIES
-            if spread not in staged:
-                staged[spread] = fit_ready(feats, spread=spread)
-
-        def fit(name):
-            return name, classifier(name, seed).fit(staged[name in CPU_BOUND_FAMILIES])
-
+        feats.count()  # fill the cache once, before the fits start side by side
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            fitted = dict(pool.map(fit, names))
-        return {name: PipelineModel(stages=list(feature_model.stages) + [fitted[name]])
-                for name in names}
+            fitted = pool.map(lambda name: classifier(name, seed).fit(feats), names)
+            return {name: PipelineModel(stages=[*feature_model.stages, model])
+                    for name, model in zip(names, fitted, strict=True)}
     finally:
-        for cached in staged.values():
-            cached.unpersist()
+        feats.unpersist()
 
 
 def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFAULT_SEED,

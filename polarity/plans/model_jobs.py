@@ -1,22 +1,18 @@
 """Word-vector, training, persistence and scoring jobs over the corpus.
 
 Jobs that train (``train_*``, ``train_and_compare``, ``persist_models``,
-``fit_word_vectors``) write to a fresh folder.  Jobs that only use saved models
-(``predict``, ``score_batch``, ``evaluate_saved_models`` and the rest) read the
-data folder's model store, a folder under the checkpoint root named after the
-data folder and the settings; it is trained once when first needed.
+``fit_word_vectors``) write to a fresh folder.  Jobs that only use saved models take the
+``ModelStore`` that holds them; they fit and write nothing, and fail without it.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.functions.labels import label_value
 from polarity.operators import metrics
 from polarity.operators.corpus import validate_labels
 from polarity.operators.features import (
@@ -24,7 +20,6 @@ from polarity.operators.features import (
     VECTOR_SIZE,
     embed_documents as embed_join,
     load_or_fit_word_vectors as load_or_fit,
-    is_missing_path,
     prepare_terms,
     text_stages,
     word_vector_table,
@@ -36,55 +31,13 @@ from polarity.operators.training import (
     train_and_save,
     train_classifiers,
 )
-from polarity.session import (
-    DEFAULT_SEED,
-    checkpoint_root,
-    read_table,
-    spread_rows,
-    table_path,
-    work_dir,
-)
-
-# Bumped whenever the feature or model settings change, so stores never go stale.
-STORE_VERSION = "2"
+from polarity.session import DEFAULT_SEED, read_table, spread_rows, work_dir
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_rows")
 
 
-def shared_store(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> ModelStore:
-    """The model store of a data folder, under the checkpoint root.
-
-    The store's name depends on the folder, the settings and, for a local
-    folder, the corpus file's modification time, so changed local data gets a
-    new store; on remote storage pass a fresh data folder for new data.
-    """
-    path = table_path(data_dir, "corpus_rows")
-    stamp = str(os.path.getmtime(path)) if os.path.exists(path) else ""
-    key = "|".join([STORE_VERSION, os.path.abspath(data_dir), stamp, str(seed),
-                    str(VECTOR_SIZE), str(MIN_COUNT)])
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return ModelStore(f"{checkpoint_root(spark)}/polarity/models-{digest}")
-
-
-def saved_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
-                 seed: int = DEFAULT_SEED) -> tuple[ModelStore, dict]:
-    """Load the named saved models, training and saving the store first if needed.
-
-    A store left incomplete by an interrupted run is trained again in full.
-    """
-    names = check_names(names)
-    store = shared_store(spark, data_dir, seed)
-    try:
-        return store, store.load(names)
-    except Exception as exc:  # a missing model surfaces as a JVM error
-        if not is_missing_path(exc):
-            raise
-    train_and_save(_corpus(spark, data_dir), store, MODEL_NAMES, seed, overwrite=True)
-    return store, store.load(names)
-
-
 def _vectors_table(model) -> DataFrame:
     return word_vector_table(model).select("word", "vector")
 
@@ -99,48 +52,39 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def load_or_fit_word_vectors(spark: SparkSession, data_dir: str, path: str | None = None,
                              vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
                              seed: int = DEFAULT_SEED) -> DataFrame:
-    """Reuse the vectors saved at ``path`` (default: the data folder's store) or fit them."""
-    path = path or shared_store(spark, data_dir, seed).vectors_path
+    """Reuse the vectors saved at ``path``, or fit them and save them there (default: a new folder)."""
+    path = path or work_dir(spark, "word-vectors")
     train = prepare_terms(labelled_rows(_corpus(spark, data_dir), "train"))
     model, _ = load_or_fit(path, train.select("terms"), vector_size, min_count, seed)
     return _vectors_table(model)
 
 
-def _store_vectors(spark: SparkSession, data_dir: str, seed: int):
-    """The data folder's saved word vectors, fitted and saved there first if absent."""
-    train = labelled_rows(_corpus(spark, data_dir), "train")
-    features, _ = fit_feature_model(train, shared_store(spark, data_dir, seed).vectors_path, seed)
-    return features.stages[-1]
-
-
-def embed_documents(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every corpus row's average word vector, computed as a join with the vector table."""
-    vectors = _vectors_table(_store_vectors(spark, data_dir, seed))
+def embed_documents(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
+    """Every corpus row's average word vector, computed as a join with the saved vectors."""
+    vectors = _vectors_table(Word2VecModel.load(store.vectors_path))
     docs = prepare_terms(spread_rows(_corpus(spark, data_dir))).select(
         "split", "row_index", "terms")
-    return embed_join(docs, vectors, ["split", "row_index"]).select("split", "row_index", "features")
+    return embed_join(docs, vectors, ["split", "row_index"])
 
 
-def featurize_training(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Valid train rows as (row_index, features, label), vectors loaded or fitted.
+def featurize_training(spark: SparkSession, data_dir: str, path: str | None = None,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Valid train rows as (row_index, features, label).
 
-    Rows with an invalid label are counted per split and left out.
+    Uses the word vectors saved at ``path``, or fits them and saves them there.  Rows with an invalid label are counted per split and left out.
     """
     validate_labels(_corpus(spark, data_dir)).report_excluded("corpus_rows")
     train = labelled_rows(_corpus(spark, data_dir), "train")
-    features, _ = fit_feature_model(train, shared_store(spark, data_dir, seed).vectors_path, seed)
+    features, _ = fit_feature_model(train, path, seed)
     return features.transform(train).select(
         "row_index", vector_to_array("features").alias("features"), "label")
 
 
-def featurize_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def featurize_scoring(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
     """Test rows with their original text and features from the saved vectors."""
-    from pyspark.ml import PipelineModel
-
-    vectors = _store_vectors(spark, data_dir, seed).setInputCol("terms").setOutputCol("features")
+    vectors = Word2VecModel.load(store.vectors_path).setInputCol("terms").setOutputCol("features")
     features = PipelineModel(stages=text_stages() + [vectors])
-    test = spread_rows(_corpus(spark, data_dir).where(F.col("split") == "test")) \
-        .withColumn("label", label_value("sentiment"))
+    test = labelled_rows(_corpus(spark, data_dir), "test", valid_only=False)
     return features.transform(test).select(
         "row_index", "text", vector_to_array("features").alias("features"), "label")
 
@@ -200,37 +144,37 @@ def persist_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
     return scored.select("model", "row_index", "prediction")
 
 
-def predict(spark: SparkSession, data_dir: str, model: str = "logreg",
-            seed: int = DEFAULT_SEED) -> DataFrame:
+def predict(spark: SparkSession, data_dir: str, store: ModelStore,
+            model: str = "logreg") -> DataFrame:
     """Raw scores, probabilities and predictions of one saved model on the test rows."""
-    _, models = saved_models(spark, data_dir, [model], seed)
+    models = store.load([model])
     test = labelled_rows(_corpus(spark, data_dir), "test", valid_only=False)
     scored = score_with_models(test, models, ["row_index"], with_vectors=True)
     return scored.select("row_index", "raw", "probability", "prediction")
 
 
-def score_batch(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
-                seed: int = DEFAULT_SEED) -> DataFrame:
+def score_batch(spark: SparkSession, data_dir: str, store: ModelStore,
+                names=MODEL_NAMES) -> DataFrame:
     """Score every test row with every chosen saved model in one pass."""
-    _, models = saved_models(spark, data_dir, names, seed)
+    models = store.load(names)
     test = labelled_rows(_corpus(spark, data_dir), "test", valid_only=False)
     return score_with_models(test, models, ["row_index"]).select(
         "model", "row_index", "score", "prediction")
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
-                          seed: int = DEFAULT_SEED) -> DataFrame:
+def evaluate_saved_models(spark: SparkSession, data_dir: str, store: ModelStore,
+                          names=MODEL_NAMES) -> DataFrame:
     """Test F1 of the saved models, without fitting anything."""
-    _, models = saved_models(spark, data_dir, names, seed)
+    models = store.load(names)
     scored = score_with_models(labelled_rows(_corpus(spark, data_dir), "test"), models,
                                ["row_index", "label"])
     return _counts_with_f1(scored)
 
 
-def approx_area_under_roc(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
-                          seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_area_under_roc(spark: SparkSession, data_dir: str, store: ModelStore,
+                          names=MODEL_NAMES) -> DataFrame:
     """Binned area under ROC of each saved model's class-1 scores on the valid test rows."""
-    _, models = saved_models(spark, data_dir, names, seed)
+    models = store.load(names)
     scored = score_with_models(labelled_rows(_corpus(spark, data_dir), "test"), models,
                                ["row_index", "label"]).persist()
     try:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.operators.models import MODEL_NAMES
-from polarity.plans.model_jobs import saved_models
-from polarity.session import DEFAULT_SEED, work_dir
+from polarity.operators.models import MODEL_NAMES, ModelStore
+from polarity.session import work_dir
 from polarity.sources.prediction_log import read_prediction_log
 from polarity.streaming.batches import interval_counts, start_interval_counts
 from polarity.streaming.lines import read_table_stream
@@ -67,20 +66,20 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("line").alias("text"))
 
 
-def score_stream(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
-                 seed: int = DEFAULT_SEED) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str, store: ModelStore,
+                 names=MODEL_NAMES) -> DataFrame:
     """Score the whole line stream with the chosen saved models, then compact the log."""
-    _, models = saved_models(spark, data_dir, names, seed)
+    models = store.load(names)
     paths = LogPaths(work_dir(spark, "score-stream"))
     return run_stream_for(spark, _lines(spark, data_dir), models, paths,
                           duration_seconds=None, available_now=True)
 
 
-def run_stream_for_job(spark: SparkSession, data_dir: str,
+def run_stream_for_job(spark: SparkSession, data_dir: str, store: ModelStore,
                        duration_seconds: float = DEFAULT_DURATION_SECONDS,
-                       names=MODEL_NAMES, seed: int = DEFAULT_SEED) -> DataFrame:
+                       names=MODEL_NAMES) -> DataFrame:
     """Score the line stream on a 60-second trigger for a set time, stop and compact."""
-    _, models = saved_models(spark, data_dir, names, seed)
+    models = store.load(names)
     paths = LogPaths(work_dir(spark, "timed-stream"))
     return run_stream_for(spark, _lines(spark, data_dir), models, paths,
                           duration_seconds=duration_seconds, trigger_seconds=TRIGGER_SECONDS)

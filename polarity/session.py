@@ -63,6 +63,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def move_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -51,3 +51,15 @@ def spark():
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def store(spark, sf001):
+    """Word vectors and all classifiers, trained on the corpus of ``sf001``."""
+    from polarity.operators.models import MODEL_NAMES, ModelStore
+    from polarity.operators.training import train_and_save
+    from polarity.session import read_table, work_dir
+
+    trained = ModelStore(work_dir(spark, "trained"))
+    train_and_save(read_table(spark, sf001, "corpus_rows"), trained, MODEL_NAMES)
+    return trained

@@ -117,8 +117,8 @@ def _write_lines(spark, lines, folder):
         .write.mode("append").option("lineSep", "\n").text(folder)
 
 
-def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
-    store, models = model_jobs.saved_models(spark, sf001, MODEL_NAMES)
+def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, store):
+    models = store.load(MODEL_NAMES)
     lines = [r.line for r in read_table(spark, sf001, "stream_lines").orderBy("msg_seq").collect()]
     lines = lines[:600] + ["", "   ", "  padded  "]
     root = work_dir(spark, "stream-test")
@@ -155,13 +155,13 @@ def test_micro_batch_counts(spark, sf001):
     assert counts == expected
 
 
-def test_unknown_model_names_are_rejected(spark, sf001):
+def test_unknown_model_names_are_rejected(spark, sf001, store):
     from polarity.operators.models import UnknownModel
 
     with pytest.raises(UnknownModel):
-        model_jobs.score_batch(spark, sf001, ["logreg", "bayes"])
+        model_jobs.score_batch(spark, sf001, store, ["logreg", "bayes"])
     with pytest.raises(UnknownModel):
-        model_jobs.score_batch(spark, sf001, [])
+        model_jobs.score_batch(spark, sf001, store, [])
 
 
 def test_valid_rows_exclude_bad_labels(spark, odd):

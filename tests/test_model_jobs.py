@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from polarity.operators.models import ModelStore, UnknownModel, score_with_model
 from polarity.operators.training import labelled_rows, train_and_save
 from polarity.plans import model_jobs as jobs
 from polarity.plans import text_jobs
-from polarity.session import read_table, work_dir
+from polarity.session import path_exists, read_table, work_dir
 from tests.sql_check import run_sql
 
 
@@ -59,9 +61,9 @@ def test_saved_models_score_like_before_saving(spark, sf001):
     store.save("logreg", fitted["logreg"], overwrite=True)
 
 
-def test_predict_laws(spark, sf001):
+def test_predict_laws(spark, sf001, store):
     for name in ("logreg", "randforest", "svc"):
-        for r in jobs.predict(spark, sf001, name).collect():
+        for r in jobs.predict(spark, sf001, store, name).collect():
             assert len(r.raw) == 2
             if name == "svc":
                 assert r.probability is None
@@ -72,9 +74,9 @@ def test_predict_laws(spark, sf001):
                 assert r.prediction == (1.0 if r.probability[1] > r.probability[0] else 0.0)
 
 
-def test_score_batch_agrees_with_evaluation(spark, sf001):
-    scores = jobs.score_batch(spark, sf001)
-    counts = {r.model: r for r in jobs.evaluate_saved_models(spark, sf001).collect()}
+def test_score_batch_agrees_with_evaluation(spark, sf001, store):
+    scores = jobs.score_batch(spark, sf001, store)
+    counts = {r.model: r for r in jobs.evaluate_saved_models(spark, sf001, store).collect()}
     corpus = read_table(spark, sf001, "corpus_rows")
     valid = labelled_rows(corpus, "test").select("row_index", "label")
     joined = scores.join(valid, "row_index")
@@ -102,10 +104,10 @@ def test_load_or_fit_rejects_other_settings(spark, sf001):
         jobs.load_or_fit_word_vectors(spark, sf001, path, vector_size=20)
 
 
-def test_join_embedding_equals_model_transform(spark, sf001):
+def test_join_embedding_equals_model_transform(spark, sf001, store):
     joined = {(r.split, r.row_index): r.features
-              for r in jobs.embed_documents(spark, sf001).collect()}
-    model = jobs._store_vectors(spark, sf001, 42).setInputCol("terms").setOutputCol("v")
+              for r in jobs.embed_documents(spark, sf001, store).collect()}
+    model = Word2VecModel.load(store.vectors_path).setInputCol("terms").setOutputCol("v")
     docs = feats.prepare_terms(read_table(spark, sf001, "corpus_rows"))
     direct = model.transform(docs).select("split", "row_index", vector_to_array("v").alias("v"))
     n = 0
@@ -151,3 +153,50 @@ def test_copied_rows_embed_like_single_rows(spark):
     got = sorted((r.id, tuple(r.features))
                  for r in feats.embed_documents(docs, vectors, ["id"]).collect())
     assert got == [(1, (1.0, 2.0)), (1, (1.0, 2.0)), (2, (2.0, 4.0))]
+
+
+def test_rows_with_one_key_embed_by_their_own_terms(spark):
+    vectors = spark.createDataFrame([("w", [2.0, 4.0])], "word string, vector array<double>")
+    docs = spark.createDataFrame([(None, ["w"]), (None, ["x"]), (3, None)],
+                                 "id int, terms array<string>")
+    got = sorted(tuple(r.features) for r in feats.embed_documents(docs, vectors, ["id"]).collect())
+    assert got == [(0.0, 0.0), (0.0, 0.0), (2.0, 4.0)]
+
+
+def test_word_vectors_do_not_depend_on_the_layout(spark, sf001):
+    terms = feats.prepare_terms(labelled_rows(read_table(spark, sf001, "corpus_rows"), "train"))
+    one, other = ({r.word: r.vector for r in feats.word_vector_table(
+        feats.fit_word_vectors(terms.repartition(n))).collect()} for n in (3, 7))
+    assert one == other
+
+
+def test_features_for_scoring_and_training(spark, sf001, store):
+    direct = {r.row_index: r.features for r in jobs.embed_documents(spark, sf001, store)
+              .where("split = 'test'").collect()}
+    rows = jobs.featurize_scoring(spark, sf001, store).collect()
+    assert {r.row_index for r in rows} == set(direct)
+    for r in rows:
+        assert r.features == pytest.approx(direct[r.row_index], abs=1e-9)
+        assert r.label in (0.0, 1.0, None)
+    train = jobs.featurize_training(spark, sf001, store.vectors_path)
+    valid = labelled_rows(read_table(spark, sf001, "corpus_rows"), "train")
+    assert train.count() == valid.count() and train.where("size(features) != 25").isEmpty()
+
+
+def test_binned_area_is_near_the_exact_one(spark, sf001, store):
+    from polarity.operators import metrics
+
+    scored = score_with_models(labelled_rows(read_table(spark, sf001, "corpus_rows"), "test"),
+                               store.load(["logreg", "svc"]), ["label"])
+    exact = {r.model: r.area for r in metrics.area_under_roc(scored, ["model"], "score").collect()}
+    binned = jobs.approx_area_under_roc(spark, sf001, store, ["logreg", "svc"]).collect()
+    assert {r.model: r.area for r in binned} == pytest.approx(exact, rel=0.01)
+
+
+def test_scoring_without_saved_models_fails_and_writes_nothing(spark, sf001):
+    absent = ModelStore(work_dir(spark, "absent"))
+    for job in (jobs.featurize_scoring, jobs.embed_documents, jobs.predict, jobs.score_batch,
+                jobs.evaluate_saved_models, jobs.approx_area_under_roc):
+        with pytest.raises(AnalysisException):
+            job(spark, sf001, absent)
+    assert not path_exists(spark, absent.root)
