@@ -60,11 +60,16 @@ def _in_several_documents(windows: DataFrame, key: str) -> DataFrame:
 
 
 def copied_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of the documents whose whole text an earlier document has."""
+    """``doc_id`` of the documents whose whole text an earlier document has.
+
+    Of an id with several texts, all of them must be copies.
+    """
     digests = written(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return digests.join(first, "digest").where("first < doc_id").select("doc_id").distinct()
+    return (digests.join(first, "digest").groupBy("doc_id")
+            .agg(F.every(F.col("first") < F.col("doc_id")).alias("copied"))
+            .where("copied").select("doc_id"))
 
 
 def repeated_windows(docs: DataFrame, copies: DataFrame,
@@ -120,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     on the input.  Returns every row and column of ``docs`` with ``kept_text`` (the kept
     words joined by one space), ``n_words`` and ``n_removed``.  Null and short texts keep
     all their words, as do rows with a null doc_id; rows that repeat a doc_id are one
-    document to each other and lose the same positions.
+    document to each other and lose the same positions, as far as their text goes.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -129,9 +134,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                                             strict=True):
                 words = _Words(text).words
                 edges = np.zeros(len(words) + window + 1, np.int64)
-                if starts:
-                    edges[starts] += 1
-                    edges[np.array(starts) + window] -= 1
+                begins = np.array([s for s in starts or () if s + window <= len(words)], np.int64)
+                edges[begins] += 1
+                edges[begins + window] -= 1
                 gone = np.cumsum(edges)[:len(words)] > 0
                 if copied and len(words) >= window:
                     gone[:] = True

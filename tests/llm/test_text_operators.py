@@ -146,6 +146,14 @@ def test_repeated_passages(docs, texts):
     assert all((cut[i] or "") == (texts[i] if not n else kept) for i, (_, n, kept) in want.items())
 
 
+def test_repeated_passages_with_one_id_for_two_texts(spark):
+    rows = [(1, LONG), (1, LONG), (2, LONG), (2, "short"), (None, LONG), (3, f"own {PASSAGE}")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found.collect())
+    assert removed == [(0, 20_000, 0), (1, 20_000, 0), (1, 20_000, 0), (2, 1, 0),
+                       (2, 20_000, 20_000), (3, 71, 0)]
+
+
 def test_quality_measures(docs, texts):
     for row in measure_documents(docs).collect():
         text = texts[row.doc_id]
