@@ -14,7 +14,7 @@ from polarity.llm import packing
 from polarity.llm.near_duplicates import drop_near_duplicates
 from polarity.llm.quality_model import fit_quality_model, quality_score
 from polarity.llm.quality_rules import keep_good_documents
-from polarity.llm.queries import GOOD_SCORE
+from polarity.llm.queries import GOOD_SCORE, held_out
 from polarity.llm.storage import written
 from polarity.llm.substring_dedup import cut_repeated_passages
 from polarity.session import read_table
@@ -28,11 +28,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier scores as good.
 
-    It learns from the labels and the whole documents table, since the rules have already
-    removed most bad examples from ``docs``.
+    It learns from the whole documents table, since the rules have already removed most bad
+    examples from ``docs``, and leaves the held-out labels for measuring the result.
     """
-    model = fit_quality_model(read_table(spark, sf_dir, "documents"),
-                              read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), labels)
     return docs.where(quality_score(F.col("text"), model) >= GOOD_SCORE)
 
 
