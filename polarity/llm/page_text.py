@@ -1,9 +1,10 @@
 """Main text of web pages, selected by tag-path ratios.
 
 Every block of text has a path of tags from the root.  Text length and punctuation are
-summed over each path of a page, smoothed with the paths beside it in the same container,
-multiplied, and compared with a share of the page's best path.  Blocks on the paths above
-the threshold are the main text.
+summed over each path of a page and multiplied.  The best path leads to the element that
+holds the article, and every block in there is main text, however short.  So are blocks
+elsewhere whose path, smoothed with the paths beside it in the same container, reaches a
+share of the page's best score.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,7 +42,7 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main menu nav ol p pre section table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
-#: Share of the best path's score from which a path counts as content.
+#: Share of the best path's score from which a path outside the article counts as content.
 THRESHOLD = 0.1
 
 
@@ -96,6 +98,22 @@ class _Blocks(HTMLParser):
             self.blocks.append((tuple(step for _, step, _ in self.stack), text))
 
 
+def _article(best: tuple[str, ...], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """Path of the element that holds the article around its best path.
+
+    That is the outermost ``article``, else ``main``.  Pages with neither have it in the
+    lowest element around the text and all top headings, or else in a part of the body.
+    """
+    for tag in ("article", "main"):
+        if tag in best:
+            return best[:best.index(tag) + 1]
+    if headings:
+        return commonprefix([best, *headings])
+    body = sum(step in ("html", "body") for step in best)
+    return best[:body] + tuple(step for step in best[body:body + 1]
+                               if step.split(".")[0] in ("div", "section"))
+
+
 def main_text(html: str | None) -> str:
     """The page's article text, blocks in page order joined by one space; empty if none."""
     parser = _Blocks()
@@ -116,7 +134,10 @@ def main_text(html: str | None) -> str:
     score = {path: max(length[path] * marks[path], around[path[:-1]][0] * around[path[:-1]][1],
                        around[path][0] * around[path][1]) ** 0.5 for path in length}
     least = THRESHOLD * max(score.values(), default=0)
-    return " ".join(text for path, text in parser.blocks if score[path] >= least)
+    best = max(length, key=lambda path: length[path] * marks[path], default=())
+    article = _article(best, [path for path in length if path[-1:] == ("h1",)])
+    return " ".join(text for path, text in parser.blocks
+                    if path[:len(article)] == article or score[path] >= least)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

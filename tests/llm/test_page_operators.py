@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from polarity.llm.page_text import extract_main_text, main_text
 from polarity.llm.url_filter import UrlRule, judge_urls
 from polarity.llm.warc import read_archives, write_archives
@@ -21,6 +23,21 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert main_text("plain text <") == "plain text <"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='legal'><p>Rights.</p></div><article>{}</article>",
+    "<body><div class='legal'><p>Rights.</p></div><main><div class='text'>{}</div></main>",
+    "<body><div class='page'><div class='legal'><p>Rights.</p></div><div class='text'>{}</div></div>",
+])
+def test_short_parts_of_a_long_article_stay(page):
+    long = "<p>" + "A sentence of the article, with a comma. " * 12 + "</p>"
+    short = ("<ul><li>One item</li><li>Another</li></ul><blockquote><p>A quote.</p></blockquote>"
+             "<table><tr><th>Year<td>1999</table><div class='part'><h2>More</h2><p>Brief.</p></div>")
+    text = main_text(page.format(
+        f"<h1>Title</h1><div class='body'>{long * 20}</div>{short}<div class='share'>Share</div>"))
+    assert text.startswith("Title A sentence")
+    assert text.endswith("comma. One item Another A quote. Year 1999 More Brief.")
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", PAGE), (None, "u", "")],
                                   "page_id long, url string, html string")
