@@ -17,19 +17,37 @@ from polarity.llm.components import spanning_links
 from polarity.llm.storage import written
 
 TILE_ROWS = 1024
-TILES = "cell long, first long, n int, ids binary, prints binary"
+#: Rows are tiles, without ``node`` and ``other``, or links with nothing else.
+TILES = "cell long, first long, n int, ids binary, prints binary, node long, other long"
 
 
-def _pack(keep_single: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack rows sorted by cell into tiles of one cell each."""
+def _near(prints: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs that differ in ``radius`` bits or fewer."""
+    apart = sum(np.bitwise_count(prints[:, None, word] ^ others[:, word]).astype(np.uint16)
+                for word in range(prints.shape[1]))
+    return np.nonzero(apart <= radius)
+
+
+def _pack(radius: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack rows sorted by cell into tiles of one cell each.
+
+    A ``radius`` says that cells meet only themselves.  Those that fit one tile are then
+    compared at once and leave links in place of the tile.
+    """
     def tiles_of(cell: int, ids: np.ndarray, prints: np.ndarray) -> list[tuple]:
-        if len(ids) == 1 and not keep_single:
-            return []
         return [(cell, int(ids[i]), len(ids[i:i + TILE_ROWS]), ids[i:i + TILE_ROWS].tobytes(),
                  prints[i:i + TILE_ROWS].tobytes()) for i in range(0, len(ids), TILE_ROWS)]
 
+    def close(cell: int, ids: np.ndarray, prints: np.ndarray, whole: bool, rows: list[tuple],
+              links: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        if radius is None or not whole:
+            rows += tiles_of(cell, ids, prints)
+        elif len(ids) > 1:
+            i, j = _near(prints, prints, radius)
+            links.append((ids[i[i < j]], ids[j[i < j]]))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, held_ids, held_prints = None, np.empty(0, np.int64), None
+        cell, held_ids, held_prints, whole = None, np.empty(0, np.int64), None, True
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -37,27 +55,34 @@ def _pack(keep_single: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             prints = np.frombuffer(b"".join(batch["fingerprint"].to_pylist()), np.uint64)
             prints = prints.reshape(len(ids), -1)
             cuts = np.flatnonzero(np.diff(cells)) + 1
-            rows = []
+            rows, links = [], []
             for own, some, these in zip(cells[np.r_[0, cuts]].tolist(), np.split(ids, cuts),
                                         np.split(prints, cuts), strict=True):
                 if own == cell:
                     some = np.concatenate([held_ids, some])
                     these = np.concatenate([held_prints, these])
-                elif len(held_ids):
-                    rows += tiles_of(cell, held_ids, held_prints)
+                else:
+                    close(cell, held_ids, held_prints, whole, rows, links)
+                    whole = True
                 # Full tiles of a large cell leave at once; the rest waits for the next rows.
                 full = len(some) // TILE_ROWS * TILE_ROWS
                 rows += tiles_of(own, some[:full], these[:full])
+                whole = whole and not full
                 cell, held_ids, held_prints = own, some[full:], these[full:]
-            yield _batch(rows)
-        if len(held_ids):
-            yield _batch(tiles_of(cell, held_ids, held_prints))
+            yield _batch(rows, links)
+        rows, links = [], []
+        close(cell, held_ids, held_prints, whole, rows, links)
+        yield _batch(rows, links)
     return pack
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
+def _batch(rows: list[tuple], links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    if links:
+        node, other = spanning_links(*map(np.concatenate, zip(*links, strict=True)))
+        rows = rows + [(None,) * 5 + pair for pair in zip(node.tolist(), other.tolist(), strict=True)]
     kinds = {"cell": pa.int64(), "first": pa.int64(), "n": pa.int32(), "ids": pa.binary(),
-             "prints": pa.binary()}
+             "prints": pa.binary(), "node": pa.int64(), "other": pa.int64()}
+    rows = [row if len(row) == len(kinds) else (*row, None, None) for row in rows]
     columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
     return pa.RecordBatch.from_arrays(
         [pa.array(c, kind) for c, kind in zip(columns, kinds.values(), strict=True)], list(kinds))
@@ -73,9 +98,7 @@ def _compare(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 a, b = np.frombuffer(ids, np.int64), np.frombuffer(others, np.int64)
                 mine = np.frombuffer(prints, np.uint64).reshape(len(a), -1)
                 theirs = np.frombuffer(their_prints, np.uint64).reshape(len(b), -1)
-                apart = sum(np.bitwise_count(mine[:, None, word] ^ theirs[:, word]).astype(np.uint16)
-                            for word in range(mine.shape[1]))
-                i, j = np.nonzero(apart <= radius)
+                i, j = _near(mine, theirs, radius)
                 left.append(a[i])
                 right.append(b[j])
             node, other = spanning_links(np.concatenate(left), np.concatenate(right))
@@ -93,13 +116,16 @@ def links_within_radius(prints: DataFrame, radius: int, steps: tuple[int, ...] =
     others of the same batch are left out, so a dense group gives about as many links as
     it has members, and no group is lost or split.
     """
-    tiles = written(prints.select("cell", "id", "fingerprint").repartition("cell")
+    alone = steps == (0,)
+    packed = written(prints.select("cell", "id", "fingerprint").repartition("cell")
                     .sortWithinPartitions("cell", "id")
-                    .mapInArrow(_pack(keep_single=steps != (0,)), TILES), "tiles")
+                    .mapInArrow(_pack(radius if alone else None), TILES), "tiles")
+    tiles = packed.where("cell IS NOT NULL")
     visitors = tiles.select("cell", F.explode(F.array(*map(F.lit, steps))).alias("step"),
                             F.col("first").alias("other_first"), F.col("ids").alias("other_ids"),
                             F.col("prints").alias("other_prints"))
     pairs = (tiles.join(visitors.withColumn("cell", F.col("cell") + F.col("step")), "cell")
              .where("step > 0 OR first <= other_first")
              .select("ids", "prints", "other_ids", "other_prints"))
-    return pairs.mapInArrow(_compare(radius), "node long, other long")
+    links = pairs.mapInArrow(_compare(radius), "node long, other long")
+    return links.union(packed.where("node IS NOT NULL").select("node", "other")) if alone else links

@@ -15,11 +15,17 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from polarity.llm import packing, piece_encoding
-from polarity.llm.fingerprints import document_fingerprint, fingerprint_column, similar_groups
+from polarity.llm.fingerprints import (
+    RADIUS,
+    document_fingerprint,
+    fingerprint_column,
+    similar_groups,
+)
 from polarity.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash
 from polarity.llm.quality_model import fit_quality_model, quality_score
 from polarity.llm.quality_rules import keep_good_documents, measure_documents
 from polarity.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
+from polarity.llm.tiles import links_within_radius
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = " ".join(f"shared{i}" for i in range(70))
@@ -75,6 +81,38 @@ def test_similar_groups_find_planted_neighbours(spark):
         {print_: 0 if i < 9 else 9 for i, print_ in rows if i is not None}
 
 
+def test_similar_groups_join_edited_texts(spark):
+    rows = []
+    for text in range(20):  # made-up texts, each with copies that have other words in places
+        words = [f"word{text}x{i}" for i in range(200)]
+        for copy, replaced in enumerate((0, 1, 4)):
+            edited = [f"new{copy}{w}" for w in words[:replaced]] + words[replaced:]
+            rows.append((10 * text + copy, document_fingerprint(" ".join(edited)).hex()))
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    found = {r.fingerprint: r.group_id for r in similar_groups(prints).collect()}
+    assert [found[p] for _, p in rows] == [i // 10 * 10 for i, _ in rows]
+
+
+def test_similar_groups_miss_no_pair_within_the_radius(spark):
+    random = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        bits = random.integers(0, 2, 256, np.uint8)
+        rows.append((2 * i, np.packbits(bits).tobytes().hex()))
+        bits[random.choice(256, RADIUS, replace=False)] ^= 1
+        rows.append((2 * i + 1, np.packbits(bits).tobytes().hex()))
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    found = {r.fingerprint: r.group_id for r in similar_groups(prints).collect()}
+    assert [found[p] for _, p in rows] == [i // 2 * 2 for i, _ in rows]
+
+
+@pytest.mark.parametrize("n", [2, 1024, 1025, 2100])
+def test_all_fingerprints_of_a_cell_are_compared(spark, n):
+    prints = spark.range(n).selectExpr("7L AS cell", "id", "unhex(repeat('0f', 32)) AS fingerprint")
+    links = links_within_radius(prints, 0).collect()
+    assert {i for link in links for i in link} == set(range(n))
+
+
 def test_fingerprints_of_edited_texts_stay_near(spark):
     words = [f"word{i}" for i in range(200)]
     df = spark.createDataFrame([(" ".join(words),), (" ".join(words[:190]),), ("else " * 9,)], "t string")
