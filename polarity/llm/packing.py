@@ -9,11 +9,13 @@ the end of the partitions is merged in a last step.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from polarity.llm.arrow import small_batches
 from polarity.llm.storage import written
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte_bpe_50k splits text before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SEQUENCE_TOKENS = 1024
@@ -40,19 +43,29 @@ PIECES_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens
               "sequence_id long, offset long, ids binary")
 
 
+class Vocabulary(NamedTuple):
+    """Ranks of the byte pairs, as read from their file, and (string, id) of each added token."""
+
+    ranks: bytes
+    added: tuple[tuple[str, int], ...]
+
+
 @lru_cache(maxsize=2)
-def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE for whole texts; strings of special tokens are ordinary text."""
-    pairs = (line.split() for line in ranks.splitlines())
+def byte_tokenizer(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """Byte-level BPE for whole texts, with the added tokens as special tokens."""
+    pairs = (line.split() for line in vocabulary.ranks.splitlines())
     return tiktoken.Encoding(
-        "byte_bpe_50k", pat_str=PATTERN, special_tokens={},
+        "byte_bpe_50k", pat_str=PATTERN, special_tokens=dict(vocabulary.added),
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        return file.read()
+def read_ranks(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+    with open(os.path.join(folder, RANKS_FILE), "rb") as file:
+        return Vocabulary(file.read(), added)
 
 
 @dataclass
@@ -111,18 +124,18 @@ class Packer:
         return pa.RecordBatch.from_arrays(arrays, list(PIECES))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, length: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, ranks: Vocabulary, length: int = SEQUENCE_TOKENS,
                    most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """Tokenize whole documents, end each with the separator and pack them.
 
-    Reads ``doc_id`` and ``text`` (null counts as empty: the separator alone) and returns a
-    row for each piece: ``doc_id``, ``start`` and ``length`` in the document's
+    Reads ``doc_id`` and ``text`` (null counts as empty: the separator alone; the string of
+    an added token gives that token) and returns a row for each piece: ``doc_id``, ``start`` and ``length`` in the document's
     ``doc_tokens`` tokens, ``ids_crc32``, ``sequence_id`` and ``offset`` there.  Every token
     lies in one piece; offsets leave no gap.  All sequences are full but the last one of
     each merge, one for MERGED_PARTITIONS partitions.  Repeated rows are packed each.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(ranks).encode_ordinary
+        encode = partial(byte_tokenizer(ranks).encode, allowed_special="all")
         packer = Packer(TaskContext.get().partitionId() << 32, length, most_open)
         for batch in small_batches(batches):
             for row in batch.to_pylist():

@@ -149,7 +149,6 @@ def test_pieces_with_a_character_map(texts, squeeze):
 
 def test_packing_keeps_every_token_once(docs, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(docs.repartition(3), packing.read_ranks()).collect():
         pieces[row.doc_id].append(row)
