@@ -132,6 +132,15 @@ def test_pieces_match_the_library(docs, texts):
         assert b"".join(raw[a:b] for a, b in zip(row.starts, row.ends, strict=True)) == raw
 
 
+def test_spans_are_equal_with_and_without_normalising(texts):
+    short, full = (piece_encoding.SpanEncoder(piece_encoding.read_model()) for _ in range(2))
+    assert short.only_spaces
+    full.only_spaces = False
+    for text in texts.values():
+        for one, other in zip(short.encode(text), full.encode(text), strict=True):
+            assert one.tolist() == other.tolist()
+
+
 @pytest.mark.parametrize("squeeze", [True, False])
 def test_pieces_with_a_character_map(texts, squeeze):
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
