@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.llm import packing, piece_encoding
+from polarity.llm.centroid_clusters import cluster_vectors
+from polarity.llm.language_id import fit_language_model, identify_language
 from polarity.llm.near_duplicates import near_duplicate_groups
 from polarity.llm.page_text import extract_main_text
 from polarity.llm.quality_model import fit_quality_model, quality_score
@@ -94,3 +98,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, squared distance and centroid digest of every usable embedding.
+
+    The inertias are distances summed over a cluster and over all; one beyond a long is null.
+    """
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    apart = F.sum(F.col("distance").cast("decimal(38,0)"))
+    sums = dict(found.assigned.groupBy("cluster").agg(apart).collect())
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids.tolist()]
+    inertias = F.array(*(F.lit(sums.get(c, 0)) for c in range(len(digests))))
+    return found.assigned.select(
+        "vec_id", "cluster", "distance",
+        F.get(inertias, "cluster").try_cast("long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).try_cast("long").alias("inertia"),
+        F.get(F.array(*map(F.lit, digests)), "cluster").cast("string").alias("centroid_sha256"))
+
+
+def language_training(doc_id: Column) -> Column:
+    """The two thirds of the documents that a language model may learn from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, from a model that learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    may_teach = language_training(F.col("doc_id"))
+    found = identify_language(F.col("text"), fit_language_model(docs.where(may_teach)))
+    return docs.select("doc_id", (~may_teach).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")

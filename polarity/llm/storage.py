@@ -17,3 +17,22 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class LatestTable:
+    """The table that a loop carries from round to round, of which only the last is kept."""
+
+    def __init__(self, purpose: str) -> None:
+        self.purpose = purpose
+        self.path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, remove the table of the round before and read the new one."""
+        spark = df.sparkSession
+        path = work_dir(spark, self.purpose)
+        df.write.parquet(path)
+        if self.path:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.path = path
+        return spark.read.schema(df.schema).parquet(path)
