@@ -1,9 +1,8 @@
 """Document fingerprints: weighted term hashes vote on the sign of each bit.
 
-Fingerprints near each other are found with block tables.  Two fingerprints that differ in
-fewer than ``2 * BLOCKS`` bits have a block with one differing bit at most, and so agree in
-two of its three parts.  A table for each two parts of each block brings every such pair
-together.
+Fingerprints near each other are found with permuted block tables.  Two fingerprints that
+differ in fewer bits than there are blocks agree in a whole block, and so meet in the table
+that has this block in front.
 """
 
 from __future__ import annotations
@@ -19,14 +18,12 @@ from pyspark.sql import functions as F
 from polarity.llm.components import connected_components
 from polarity.llm.tiles import links_within_radius
 
-BITS = 256
-BLOCKS = 16
+BITS = 128
+BLOCKS = 8
 BLOCK_DIGITS = BITS // 4 // BLOCKS
-#: Bits of a block without one of its three parts.
-TWO_PARTS = (0xFFC0, 0xF83F, 0x07FF)
-#: Texts with a twentieth of their words replaced differ in 23 bits as a median and mostly in
-#: 30 or fewer; texts with little in common differ in 45 or more.
-RADIUS = 2 * BLOCKS - 1
+#: Texts with a hundredth of their words replaced mostly differ in 7 bits or fewer; texts with
+#: little in common differ in 20 or more.
+RADIUS = BLOCKS - 1
 
 
 def document_fingerprint(text: str | None) -> bytes:
@@ -39,7 +36,7 @@ def document_fingerprint(text: str | None) -> bytes:
     terms = Counter((text or "").lower().encode("utf-8", "replace").split())
     if not terms:
         return bytes(BITS // 8)
-    hashes = b"".join(xxhash.xxh3_128_digest(term, seed) for term in terms for seed in (0, 1))
+    hashes = b"".join(map(xxhash.xxh3_128_digest, terms))
     bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(len(terms), -1), axis=1)
     weights = 1 + np.log(np.fromiter(terms.values(), np.float32, len(terms)))
     votes = weights @ bits.astype(np.float32)
@@ -75,8 +72,7 @@ def similar_groups(prints: DataFrame) -> DataFrame:
                 .agg(F.min("doc_id").alias("id")))
     blocks = [F.conv(F.substring("fingerprint", 1 + k * BLOCK_DIGITS, BLOCK_DIGITS), 16, 10)
               .cast("long") for k in range(BLOCKS)]
-    keys = [block.bitwiseAND(F.lit(parts)) for block in blocks for parts in TWO_PARTS]
-    tables = F.array(*(key * len(keys) + k for k, key in enumerate(keys)))
+    tables = F.array(*(block * BLOCKS + k for k, block in enumerate(blocks)))
     cells = distinct.select(F.explode(tables).alias("cell"), "id",
                             F.unhex("fingerprint").alias("fingerprint"))
     roots = connected_components(links_within_radius(cells, RADIUS))

@@ -44,7 +44,7 @@ def _pack(radius: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             rows += tiles_of(cell, ids, prints)
         elif len(ids) > 1:
             i, j = _near(prints, prints, radius)
-            links.append((ids[i[i < j]], ids[j[i < j]]))
+            links.append(spanning_links(ids[i[i < j]], ids[j[i < j]]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, held_ids, held_prints, whole = None, np.empty(0, np.int64), None, True
@@ -99,8 +99,9 @@ def _compare(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 mine = np.frombuffer(prints, np.uint64).reshape(len(a), -1)
                 theirs = np.frombuffer(their_prints, np.uint64).reshape(len(b), -1)
                 i, j = _near(mine, theirs, radius)
-                left.append(a[i])
-                right.append(b[j])
+                node, other = spanning_links(a[i], b[j])
+                left.append(node)
+                right.append(other)
             node, other = spanning_links(np.concatenate(left), np.concatenate(right))
             yield pa.record_batch({"node": pa.array(node, pa.int64()),
                                    "other": pa.array(other, pa.int64())})
