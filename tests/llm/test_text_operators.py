@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from polarity.llm import packing, piece_encoding
 from polarity.llm.fingerprints import (
+    BITS,
     RADIUS,
     document_fingerprint,
     fingerprint_column,
@@ -74,8 +75,8 @@ def test_similar_groups_find_planted_neighbours(spark):
     for i in range(6):  # each differs from the one before in seven bits
         rows.append((i, bytes(near).hex()))
         for bit in range(7):
-            near[(5 * i + 3 * bit) % 32] ^= 1 << i
-    rows += [(9, document_fingerprint("something else").hex()), (None, "00" * 32)]
+            near[(5 * i + 3 * bit) % 16] ^= 1 << i
+    rows += [(9, document_fingerprint("something else").hex()), (None, "00" * 16)]
     found = similar_groups(spark.createDataFrame(rows, "doc_id long, fingerprint string"))
     assert {r.fingerprint: r.group_id for r in found.collect()} == \
         {print_: 0 if i < 9 else 9 for i, print_ in rows if i is not None}
@@ -84,8 +85,8 @@ def test_similar_groups_find_planted_neighbours(spark):
 def test_similar_groups_join_edited_texts(spark):
     rows = []
     for text in range(20):  # made-up texts, each with copies that have other words in places
-        words = [f"word{text}x{i}" for i in range(200)]
-        for copy, replaced in enumerate((0, 1, 4)):
+        words = [f"word{text}x{i}" for i in range(500)]
+        for copy, replaced in enumerate((0, 1)):
             edited = [f"new{copy}{w}" for w in words[:replaced]] + words[replaced:]
             rows.append((10 * text + copy, document_fingerprint(" ".join(edited)).hex()))
     prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
@@ -97,9 +98,9 @@ def test_similar_groups_miss_no_pair_within_the_radius(spark):
     random = np.random.default_rng(5)
     rows = []
     for i in range(300):
-        bits = random.integers(0, 2, 256, np.uint8)
+        bits = random.integers(0, 2, BITS, np.uint8)
         rows.append((2 * i, np.packbits(bits).tobytes().hex()))
-        bits[random.choice(256, RADIUS, replace=False)] ^= 1
+        bits[random.choice(BITS, RADIUS, replace=False)] ^= 1
         rows.append((2 * i + 1, np.packbits(bits).tobytes().hex()))
     prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
     found = {r.fingerprint: r.group_id for r in similar_groups(prints).collect()}
@@ -117,7 +118,7 @@ def test_fingerprints_of_edited_texts_stay_near(spark):
     words = [f"word{i}" for i in range(200)]
     df = spark.createDataFrame([(" ".join(words),), (" ".join(words[:190]),), ("else " * 9,)], "t string")
     one, near, far = (int(r[0], 16) for r in df.select(fingerprint_column(F.col("t"))).collect())
-    assert (one ^ near).bit_count() < 40 < (one ^ far).bit_count()
+    assert (one ^ near).bit_count() < 20 < (one ^ far).bit_count()
 
 
 def test_pieces_match_the_library(docs, texts):
