@@ -31,17 +31,19 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("out")
     a.add_argument("--files", nargs=3, metavar=("TWEETS_CSV", "REVIEWS", "SENTENCES"),
                    help="raw files in DATA: the tweet CSV, the review folder, the sentence files")
+    a.add_argument("--files-per-split", type=int, default=1, help="CSV files of each split")
     t = sub.add_parser("train")
     t.add_argument("data")
     t.add_argument("store")
     t.add_argument("--csv", action="store_true", help="DATA holds the CSV files of a corpus")
     t.add_argument("--overwrite", action="store_true")
     t.add_argument("--vector-partitions", type=int, default=None,
-                   help="partitions the word vectors train in (default 1)")
+                   help="partitions the word vectors train in (default 8)")
     u = sub.add_parser("tune")
     u.add_argument("family")
     u.add_argument("data")
     u.add_argument("store")
+    u.add_argument("--csv", action="store_true", help="DATA holds the CSV files of a corpus")
     u.add_argument("--overwrite", action="store_true")
     e = sub.add_parser("evaluate")
     e.add_argument("data")
@@ -97,9 +99,10 @@ def main(argv: list[str] | None = None) -> int:
 
         if args.files:
             tweets, reviews, sentences = (f"{args.data.rstrip('/')}/{f}" for f in args.files)
-            assemble_corpus_from_files(spark, tweets, reviews, sentences, args.out)
+            assemble_corpus_from_files(spark, tweets, reviews, sentences, args.out,
+                                       files_per_split=args.files_per_split)
         else:
-            assemble_corpus(spark, args.data, args.out)
+            assemble_corpus(spark, args.data, args.out, files_per_split=args.files_per_split)
     elif args.command == "train":
         from polarity.operators.models import ModelStore
         from polarity.operators.training import train_and_save
@@ -110,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
         from polarity.plans.tuning_jobs import select_best_model
 
         select_best_model(spark, args.data, args.family, store_root=args.store,
-                          overwrite=args.overwrite).show(truncate=False)
+                          overwrite=args.overwrite, corpus=_corpus(spark, args)).show(truncate=False)
     elif args.command == "evaluate":
         from polarity.operators import metrics
         from polarity.operators.models import ModelStore, score_with_models

@@ -33,6 +33,9 @@ MARKUP = r"<.*>"
 REPEAT_RUN = r"(\w)\1{2,}"
 TOKEN = r"\w+"
 
+# White space around a message: control characters and the space.
+OUTER_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+
 # Spark ML's default English stop-word list, as loadDefaultStopWords("english")
 # returns it (181 words, in its order).
 SPARK_ENGLISH_STOP_WORDS = """
@@ -80,6 +83,11 @@ def squeeze_repeats_sql(x: str) -> str:
     return f"regexp_replace({x}, {_lit(REPEAT_RUN)}, '$1$1')"
 
 
+def message_text_sql(x: str) -> str:
+    """A received line without outer white space (up to U+0020); null if nothing is left."""
+    return f"nullif(regexp_replace({x}, {_lit(OUTER_BLANKS)}, ''), '')"
+
+
 def clean_text_sql(x: str) -> str:
     """Steps 1 to 4; null text counts as empty."""
     return squeeze_repeats_sql(strip_markup_sql(strip_links_sql(
@@ -108,6 +116,17 @@ def terms_sql(x: str, words: list[str] | None = None) -> str:
     return remove_stop_words_sql(tokenize_sql(clean_text_sql(x)), words)
 
 
+def message_text(col: str) -> Column:
+    """The line as a message: outer white space removed, null if nothing is left."""
+    return F.expr(message_text_sql(_sql_arg(col)))
+
+
+def tags(col: str) -> Column:
+    """Distinct mentions and hashtags, lower-cased with their sign, and ``''`` for any text."""
+    found = f"regexp_extract_all(coalesce({_sql_arg(col)}, ''), {_lit(MENTION_OR_HASHTAG)}, 0)"
+    return F.expr(f"array_distinct(array_append(transform({found}, t -> lower(t)), ''))")
+
+
 def strip_mentions_hashtags(col: str) -> Column:
     """Replace ``@`` or ``#`` with the ASCII word after it by one space."""
     return F.expr(strip_mentions_hashtags_sql(_sql_arg(col)))

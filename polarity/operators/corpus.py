@@ -107,24 +107,28 @@ def assemble_corpus(tweets: DataFrame, review_files: DataFrame, sentence_lines:
 
 
 def index_corpus(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Shuffle each split of an assembled corpus and number it: adds ``row_index``."""
-    positioned = shuffle_and_index(corpus, seed=seed, key_cols=["source", "ref", "text", "label"],
-                                   position_col="_position")
+    """Shuffle each split of an assembled corpus and number it: adds ``row_index``.
+
+    Source and reference name a row; its text only parts rows that share them.
+    """
+    positioned = shuffle_and_index(corpus, seed=seed, key_cols=["source", "ref"],
+                                   position_col="_position", tie_cols=["text", "label"])
     return positioned.withColumn("row_index", F.col("_position").cast("string")).drop("_position")
 
 
 def shuffle_and_index(corpus: DataFrame, seed: int = DEFAULT_SEED, split_col: str = "split",
                       key_cols: list[str] | None = None,
-                      position_col: str = "position") -> DataFrame:
+                      position_col: str = "position",
+                      tie_cols: list[str] | None = None) -> DataFrame:
     """Permute each split by a seeded hash and number its rows from 0.
 
-    ``key_cols`` identify a row within its split (they feed the hash and break
-    ties); by default every column but the split.  Equal rows are kept apart:
+    ``key_cols`` identify a row within its split (they feed the hash and, with
+    ``tie_cols``, break ties); by default every column but the split.  Equal rows are kept apart:
     they share a hash, and the tie order between identical rows does not matter.
     """
     keys = key_cols or [c for c in corpus.columns if c != split_col]
     return seeded_positions(corpus, [split_col], [split_col, *keys], seed,
-                            tie_cols=keys, position_col=position_col)
+                            tie_cols=[*keys, *(tie_cols or [])], position_col=position_col)
 
 
 def preview(corpus: DataFrame, n: int = 20, split_col: str = "split",

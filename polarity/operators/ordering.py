@@ -139,8 +139,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
     rows and the piece numbers are fixed by a checkpoint.  Each piece's totals
     form a small table whose window gives every piece the sums of the pieces
     before it; a window inside each piece adds the rest.  No task holds more
-    than one piece, however many distinct keys a group has.
+    than one piece, however many distinct keys a group has.  ``df`` is computed once.
     """
+    df = cut_lineage(df)
     n_rows = df.count()
     pieces = max(1, -(-n_rows // ROWS_PER_RANGE))
     order = F.desc(order_col) if descending else F.asc(order_col)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from polarity.operators.features import (
     load_or_fit_word_vectors,
     prepare_terms,
     text_stages,
+    zero_features,
 )
 from polarity.operators.models import ModelStore, check_names, classifier
 from polarity.session import DEFAULT_SEED, path_exists, spread_rows
@@ -51,7 +53,8 @@ def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
     """Text stages plus word vectors fitted on ``train`` (or loaded from ``vectors_path``).
 
     Returns the feature model and whether the vectors were fitted now; fitted
-    vectors are saved at ``vectors_path`` when one is given.
+    vectors are saved at ``vectors_path`` when one is given.  If no term is frequent enough
+    for a vector, every document gets the same zero features and nothing is saved.
     """
     prepared = prepare_terms(train).select("terms").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -62,6 +65,10 @@ def fit_feature_model(train: DataFrame, vectors_path: str | None = None,
         else:
             w2v, fitted = fit_word_vectors(prepared, vector_size, min_count, seed,
                                            num_partitions), True
+    except IllegalArgumentException as exc:
+        if "vocabulary size" not in str(exc):
+            raise
+        return PipelineModel(stages=text_stages() + zero_features()), True
     finally:
         prepared.unpersist()
     w2v.setInputCol("terms").setOutputCol("features")
@@ -79,9 +86,15 @@ def fit_ready(df: DataFrame, key_col: str = "row_index") -> DataFrame:
     The layout follows from the keys and the number of rows alone, so a seed gives
     the same models on clusters of any size.  The caller unpersists the result.
     """
-    partitions = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
-    return (df.repartition(partitions, F.xxhash64(key_col)).sortWithinPartitions(key_col)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    counted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        partitions = max(1, -(-counted.count() // ROWS_PER_FIT_PARTITION))
+        ready = (counted.repartition(partitions, F.xxhash64(key_col)).sortWithinPartitions(key_col)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        ready.count()
+        return ready
+    finally:
+        counted.unpersist()
 
 
 def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
@@ -94,7 +107,6 @@ def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
     names = check_names(names)
     feats = fit_ready(feature_model.transform(train).select("row_index", "features", "label"))
     try:
-        feats.count()  # fill the cache once, before the fits start side by side
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
             fitted = pool.map(lambda name: classifier(name, seed).fit(feats), names)
             return {name: PipelineModel(stages=[*feature_model.stages, model])
@@ -104,10 +116,12 @@ def train_classifiers(train: DataFrame, feature_model: PipelineModel, names,
 
 
 def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFAULT_SEED,
-                   overwrite: bool = False,
-                   vector_partitions: int | None = None) -> dict[str, PipelineModel]:
+                   overwrite: bool = False, vector_partitions: int | None = None,
+                   more_texts: DataFrame | None = None) -> dict[str, PipelineModel]:
     """Fit vectors and classifiers on the valid train rows and save them all.
 
+    The word vectors also learn from the column ``text`` of ``more_texts``, if given.
+
     Rows whose label is not 0 or 1 are counted per split and left out.  Without
     ``overwrite`` a classifier that is already saved fails the run before any fit; with it
     the word vectors are fitted anew together with the classifiers.
@@ -118,7 +132,10 @@ def train_and_save(corpus: DataFrame, store: ModelStore, names, seed: int = DEFA
             raise FileExistsError(f"already saved in {store.root}: {', '.join(taken)}")
     validate_labels(corpus).report_excluded("training corpus")
     train = labelled_rows(corpus, "train")
-    features, _ = fit_feature_model(train, store.vectors_path, seed,
+    texts = train.select("text")
+    if more_texts is not None:
+        texts = texts.unionByName(more_texts.select("text"))
+    features, _ = fit_feature_model(texts, store.vectors_path, seed,
                                     num_partitions=vector_partitions, overwrite=overwrite)
     models = train_classifiers(train, features, names, seed)
     for name, model in models.items():

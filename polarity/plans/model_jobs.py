@@ -117,6 +117,12 @@ def train_linear_svc(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return _train_one(spark, data_dir, "svc", seed)
 
 
+def test_counts(corpus: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """tp, fp, fn, tn and F1 of each model on the valid test rows of a corpus."""
+    return _counts_with_f1(score_with_models(labelled_rows(corpus, "test"), models,
+                                             ["row_index", "label"]))
+
+
 def _counts_with_f1(scored: DataFrame) -> DataFrame:
     counts = metrics.confusion_counts(scored, ["model"])
     return metrics.with_f1(counts).select("model", "tp", "fp", "fn", "tn", "f1")
@@ -127,9 +133,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     corpus = _corpus(spark, data_dir)
     store = ModelStore(work_dir(spark, "compare"))
     train_and_save(corpus, store, MODEL_NAMES, seed)
-    scored = score_with_models(labelled_rows(corpus, "test"), store.load(MODEL_NAMES),
-                               ["row_index", "label"])
-    return _counts_with_f1(scored)
+    return test_counts(corpus, store.load(MODEL_NAMES))
 
 
 def persist_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES,
@@ -165,10 +169,7 @@ def score_batch(spark: SparkSession, data_dir: str, store: ModelStore,
 def evaluate_saved_models(spark: SparkSession, data_dir: str, store: ModelStore,
                           names=MODEL_NAMES) -> DataFrame:
     """Test F1 of the saved models, without fitting anything."""
-    models = store.load(names)
-    scored = score_with_models(labelled_rows(_corpus(spark, data_dir), "test"), models,
-                               ["row_index", "label"])
-    return _counts_with_f1(scored)
+    return test_counts(_corpus(spark, data_dir), store.load(names))
 
 
 def approx_area_under_roc(spark: SparkSession, data_dir: str, store: ModelStore,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from polarity.functions.text import message_text
 from polarity.operators.models import score_with_models
 from polarity.sources.csv_dialect import LOG_WRITE_OPTIONS, TIMESTAMP_FORMAT
 from polarity.sources.prediction_log import compact_prediction_log
@@ -27,8 +28,9 @@ DEFAULT_DURATION_SECONDS = 120
 
 
 def lines_to_messages(lines: DataFrame, text_col: str = "text") -> DataFrame:
-    """Each line as the text to clean and an untouched copy for the log."""
-    return lines.select(F.col(text_col).alias("text"), F.col(text_col).alias("original_text"))
+    """Each line as the text to clean and the message to log, null for a blank line."""
+    message = message_text(text_col)
+    return lines.select(message.alias("text"), message.alias("original_text"))
 
 
 def stamp_predictions(scored: DataFrame) -> DataFrame:
