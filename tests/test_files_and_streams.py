@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from polarity.sources.reviews import read_review_folders
 from polarity.sources.sentences import read_labelled_lines
 from polarity.sources.tweets import read_tweet_csv
 from polarity.streaming.lines import read_line_stream
-from polarity.streaming.scoring import LogPaths, start_scoring
+from polarity.streaming.scoring import LogPaths, run_stream_for, score_lines, start_scoring
 
 # Rows made up for the test: quotes, commas, line breaks, blanks and empties.
 ODD_CORPUS = [
@@ -137,8 +138,8 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, store):
     texts = spark.createDataFrame([(x,) for x in lines], "text string")
     batch = score_with_models(texts.withColumn("original_text", F.col("text")), models,
                               ["original_text"])
-    a = sorted((r.model, r.original_text, r.prediction) for r in streamed.collect())
-    b = sorted((r.model, r.original_text, r.prediction) for r in batch.collect())
+    a = Counter((r.model, r.original_text, r.prediction) for r in streamed.collect())
+    b = Counter((r.model, r.original_text.strip() or None, r.prediction) for r in batch.collect())
     assert a == b
     # A restart with no new input writes nothing.
     q = start_scoring(read_line_stream(spark, folder=f"{root}/in"), models, paths,
@@ -185,3 +186,40 @@ def test_interval_counts_of_an_idle_stream_are_empty(spark):
     from polarity.streaming.batches import interval_counts
 
     assert interval_counts(spark, work_dir(spark, "idle") + "/partials").count() == 0
+
+
+def test_logged_messages_are_trimmed(spark, store):
+    lines = ["  a good one \t", "", " \t ", "\x00x\x1f", "in  side", "\u00a0kept\u00a0"]
+    scored = score_lines(spark.createDataFrame([(x,) for x in lines], "text string"),
+                         store.load(["logreg"]))
+    assert Counter(r.original_text for r in scored.collect()) == Counter(
+        ["a good one", None, None, "x", "in  side", "\u00a0kept\u00a0"])
+
+
+def test_timed_stream(spark, store, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "first.txt").write_text("a fine film\n\nnot my film\n")
+    log = run_stream_for(spark, read_line_stream(spark, folder=str(folder)), store.load(["logreg", "svc"]),
+                         LogPaths(str(tmp_path / "run")), duration_seconds=8, trigger_seconds=1)
+    assert not spark.streams.active
+    texts = ["a fine film", None, "not my film"]
+    assert Counter((r.model, r.original_text) for r in log.collect()) == Counter(
+        (model, text) for model in ("logreg", "svc") for text in texts)
+
+
+def test_sentence_files_are_numbered_across_blocks(spark, tmp_path):
+    # Made-up sentences; blocks of 64 bytes cut the file in many places.
+    texts = [f"Line {i} of the file." * (i % 4 + 1) for i in range(100)]
+    (tmp_path / "films_labelled.txt").write_text("".join(f"{t}\t{i % 2}\n" for i, t in enumerate(texts)))
+    (tmp_path / "diners_labelled.txt").write_text("Good soup.\t1")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64")
+    try:
+        found = read_labelled_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.file_name, r.line_no, r.text, r.label) for r in found) == sorted(
+        [("diners_labelled.txt", 1, "Good soup.", 1)]
+        + [("films_labelled.txt", i + 1, t, i % 2) for i, t in enumerate(texts)])

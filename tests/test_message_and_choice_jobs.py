@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from polarity.operators.models import ModelStore, UnknownModel, score_with_models
 from polarity.plans import corpus_choice_jobs, message_jobs
-from tests.sql_check import assert_same
+from polarity.session import read_table
+from tests.sql_check import assert_same, run_sql
+
+NAMES = ["logreg"]  # the quickest to fit
+BLANKS = "".join(map(chr, range(33)))
 
 JOBS = {
     message_jobs.labelling_queue: message_jobs.LABELLING_QUEUE_SQL,
@@ -23,3 +28,77 @@ JOBS = {
 def test_jobs_match_reference_sql(spark, data_root, job, folder):
     data_dir = f"{data_root}/{folder}"
     assert assert_same(job(spark, data_dir), JOBS[job], data_dir) > 0
+
+
+def test_completed_log(spark, sf0001, store, tmp_path):
+    names = ["svc", "logreg"]
+    out = str(tmp_path / "log")
+    rows = message_jobs.backfill_prediction_log(spark, sf0001, store, names, out).collect()
+    lines = {r.msg_seq: r.line.strip(BLANKS) or None
+             for r in read_table(spark, sf0001, "stream_lines").collect()}
+    log: dict[tuple, list] = {}
+    for r in read_table(spark, sf0001, "prediction_log").collect():
+        log.setdefault((r.model, r.original_text), []).append((r.scored_at, r.prediction))
+    assert sorted((r.msg_seq, r.model) for r in rows) == sorted((m, n) for m in lines for n in names)
+    given = {}
+    for r in rows:
+        assert r.original_text == lines[r.msg_seq]
+        key = (r.model, r.original_text)
+        assert r.backfilled == (key not in log)
+        assert r.prediction == (max(log[key])[1] if key in log else given.setdefault(key, r.prediction))
+    new = [r for r in rows if r.backfilled]
+    texts = spark.createDataFrame([(r.original_text, r.original_text) for r in new],
+                                  "text string, original_text string").distinct()
+    wanted = {(r.model, r.original_text): r.prediction
+              for r in score_with_models(texts, store.load(names), ["original_text"]).collect()}
+    assert new and all(r.prediction == wanted[r.model, r.original_text] for r in new)
+    with pytest.raises(UnknownModel):
+        message_jobs.backfill_prediction_log(spark, sf0001, store, ["bayes"], str(tmp_path / "x"))
+    assert not (tmp_path / "x").exists()
+
+
+def test_retraining_with_hand_labels(spark, sf0001, tmp_path):
+    rows = corpus_choice_jobs.retrain_with_hand_labels(spark, sf0001, out_dir=str(tmp_path), names=NAMES).collect()
+    assert [r.model for r in rows] == NAMES
+    assert len({(r.n_train, r.n_added, r.n_held_out) for r in rows}) == 1
+    _, messages = run_sql("""
+        SELECT label, (count(*) * 20 + 50) // 100, count(*) FROM (
+          SELECT original_text, sum(hand_label) * 2 > count(*) AS label FROM audited_log
+          WHERE hand_label IN (0, 1) AND original_text IS NOT NULL
+          GROUP BY 1 HAVING sum(hand_label) * 2 <> count(*)) GROUP BY label""", sf0001)
+    assert rows[0].n_held_out == sum(held for _, held, _ in messages)
+    assert rows[0].n_added == sum(n - held for _, held, n in messages)
+    assert all(0 <= f <= 1 for r in rows for f in (r.f1_before, r.f1_after))
+    for name in ("before", "after"):
+        assert set(ModelStore(str(tmp_path / name)).load(NAMES)) == set(NAMES)
+
+
+def test_vectors_learn_from_more_text(spark, sf0001):
+    rows = corpus_choice_jobs.vectors_from_unlabelled_text(spark, sf0001, names=NAMES).collect()
+    _, ((added,),) = run_sql("""
+        SELECT count(*) FROM (SELECT line FROM stream_lines UNION
+          SELECT content FROM review_files WHERE split_part(file_path, '/', 3) = 'unsup')""", sf0001)
+    assert {r.n_added for r in rows} == {added} and len(rows) == 1
+    assert all(0 < r.n_words_before < r.n_words_after for r in rows)
+
+
+def test_transfer_between_sources(spark, sf0001):
+    rows = corpus_choice_jobs.source_transfer(spark, sf0001, names=NAMES).collect()
+    counts = {(r.trained_on, r.tested_on, r.model): (r.tp, r.fp, r.fn, r.tn) for r in rows}
+    assert len(counts) == len(rows)
+    for trained_on, tested_on, model in counts:
+        if tested_on == "all":
+            single = [c for (a, b, m), c in counts.items()
+                      if (a, m) == (trained_on, model) and b != "all"]
+            assert counts[trained_on, "all", model] == tuple(map(sum, zip(*single, strict=True)))
+    assert all(r.tp + r.fp + r.fn + r.tn == r.n_test for r in rows)
+    assert len({(r.trained_on, r.n_train) for r in rows}) == len({r.trained_on for r in rows})
+
+
+def test_cleaned_corpus_stays_clean(spark, odd, tmp_path):
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    statuses = corpus_choice_jobs.clean_train_corpus(spark, odd, first)
+    kept = statuses.where("status = 'kept'").count()
+    assert spark.read.parquet(f"{first}/quarantine").count() == statuses.count() - kept
+    again = corpus_choice_jobs.clean_train_corpus(spark, first, second).collect()
+    assert len(again) == kept > 0 and {r.status for r in again} == {"kept"}
