@@ -2,16 +2,17 @@
 
 Every block of text has a path of tags from the root.  Text length and punctuation are
 summed over each path of a page and multiplied.  The best path leads to the element that
-holds the article, and every block in there is main text, however short.  So are blocks
-elsewhere whose path, smoothed with the paths beside it in the same container, reaches a
-share of the page's best score.
+holds the article, and every block in there is main text, however short.  On pages without
+an ``article`` or ``main`` element so are blocks elsewhere whose path, smoothed with the paths
+beside it in the same container, reaches a share of the page's best score.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from os.path import commonprefix
 
@@ -27,33 +28,60 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold main text.
 EXCLUDED = frozenset(
-    "aside button canvas datalist dialog embed footer form head header iframe map menu nav "
+    "aside button canvas datalist dialog embed footer head header iframe map menu nav "
     "noscript object script select style svg template textarea".split())
-#: Words in a class, id or role that mark text beside the article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names in a class, id or role that mark text beside the article, as a part of a longer name
+#: or, for those that articles have too, alone or with a word for the page.
 ASIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"header|login|masthead|menu|modal|nav\w*|newsletter|notices?|outbrain|popup|promo\w*|related|"
-    r"repl(?:y|ies)|responses|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|"
-    r"taboola|toc|toolbar|widget)(?![a-z])")
+    r"(?<![^\s])(?!(?:has|no|with|without)[-_])(?:(?:\S*[^a-z\s])?(?:ads?|advert[a-z]*|breadcrumbs?|"
+    r"comments?|consent|cookies?|disqus|login|masthead|menu|modal|nav[a-z]*|newsletter|notices?|"
+    r"outbrain|popup|promo[a-z]*|related|repl(?:y|ies)|responses|share|sharing|sidebar|signup|skip|"
+    r"social|sponsor[a-z]*|subscribe|taboola|toc|toolbar|widget)(?![a-z])"
+    r"|(?:(?:site|page|global|main|top|blog)[-_]?)?(?:banner|footer|header)(?!\S))")
 #: An open element of the first kind ends where one of the second starts.
 ENDS_WITH = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main menu nav ol p pre section table ul".split())
+#: Most open elements, so that broken pages take no more than their length in time.
+DEEPEST = 512
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 #: Share of the best path's score from which a path outside the article counts as content.
 THRESHOLD = 0.1
 
 
+@dataclass(frozen=True)
+class _Open:
+    """An open element: its step in a path, its number and the side parts that it lies in."""
+
+    tag: str
+    step: str
+    number: int
+    beside: tuple[int, ...]
+    excluded: bool
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A run of text, with the steps and the numbers of the elements around it."""
+
+    path: tuple[str, ...]
+    numbers: tuple[int, ...]
+    beside: tuple[int, ...]
+    text: str
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, text) for each block of text outside the excluded elements."""
+    """Collects the blocks of text outside the excluded elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []  # tag, path step, excluded
+        self.stack: list[_Open] = []
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[_Block] = []
+        self.elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -63,26 +91,38 @@ class _Blocks(HTMLParser):
                 self.flush()
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        excluded = tag in EXCLUDED or bool(
-            named and tag not in ("html", "body", "main", "article") and ASIDE.search(named.lower()))
-        if tag in INLINE and not excluded:
+        excluded = tag in EXCLUDED or any(k == "hidden" or (k, v) == ("aria-hidden", "true")
+                                          for k, v in attrs)
+        aside = tag == "form" or bool(
+            named and tag not in HEADINGS and tag not in ("html", "body", "main", "article")
+            and ASIDE.search(named.lower()))
+        around = self.stack[-1] if self.stack else None
+        # Within a part that may go, inline elements are kept count of too, to find its end.
+        if tag in INLINE and not (excluded or aside) and not (
+                around and around.tag in INLINE):
             return
-        self.flush()
-        while self.stack and (tag in ENDS_WITH.get(self.stack[-1][0], ())
-                              or self.stack[-1][0] == "p" and tag in ENDS_PARAGRAPH):
+        if tag not in INLINE or excluded or aside:
+            self.flush()
+        while self.stack and (tag in ENDS_WITH.get(self.stack[-1].tag, ())
+                              or self.stack[-1].tag == "p" and tag in ENDS_PARAGRAPH):
             self.stack.pop()
         if tag == "body":
-            self.stack = [entry for entry in self.stack if entry[0] == "html"]
-        inside = bool(self.stack) and self.stack[-1][2]
-        step = f"{tag}.{named}" if named and tag in ("div", "section") else tag
-        self.stack.append((tag, step, excluded or inside))
+            self.stack = [entry for entry in self.stack if entry.tag == "html"]
+        del self.stack[DEEPEST - 1:]  # what lies deeper becomes a neighbour, as in browsers
+        around = self.stack[-1] if self.stack else None
+        self.elements += 1
+        beside = around.beside if around else ()
+        self.stack.append(_Open(
+            tag, f"{tag}.{named}" if named and tag in ("div", "section") else tag, self.elements,
+            (*beside, self.elements) if aside else beside,
+            excluded or bool(around and around.excluded)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] == tag:
+            if self.stack[at].tag == tag:
                 self.flush()
                 del self.stack[at:]
                 break
@@ -94,19 +134,46 @@ class _Blocks(HTMLParser):
         """End the current block."""
         text = " ".join("".join(self.text).split())
         self.text.clear()
-        if text and not (self.stack and self.stack[-1][2]):
-            self.blocks.append((tuple(step for _, step, _ in self.stack), text))
+        if text and not (self.stack and self.stack[-1].excluded):
+            self.blocks.append(_Block(tuple(entry.step for entry in self.stack),
+                                      tuple(entry.number for entry in self.stack),
+                                      self.stack[-1].beside if self.stack else (), text))
 
 
-def _article(best: tuple[str, ...], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
-    """Path of the element that holds the article around its best path.
+def _without_asides(blocks: list[_Block]) -> list[_Block]:
+    """Leave out forms and parts with the name of a side part.
 
-    That is the outermost ``article``, else ``main``.  Pages with neither have it in the
-    lowest element around the text and all top headings, or else in a part of the body.
+    One that holds most of the page's text and its top heading or main element is a wrapper
+    and stays.  So do all of them where nothing else has text.
     """
+    total = sum(len(block.text) for block in blocks)
+    held: Counter = Counter()
+    leading = set()
+    for block in blocks:
+        held.update(dict.fromkeys(block.beside, len(block.text)))
+        if {"h1", "main"} & set(block.path):
+            leading.update(block.beside)
+    wrappers = {part for part in leading if 2 * held[part] > total}
+    return [block for block in blocks if wrappers.issuperset(block.beside)] or blocks
+
+
+def _article(blocks: list[_Block], best: tuple[str, ...]) -> int | None:
+    """Number of the outermost ``article``, else ``main``, with the most text on the best path."""
     for tag in ("article", "main"):
         if tag in best:
-            return best[:best.index(tag) + 1]
+            held: Counter = Counter()
+            for block in blocks:
+                if block.path == best:
+                    held[block.numbers[best.index(tag)]] += len(block.text)
+            return held.most_common(1)[0][0]
+    return None
+
+
+def _container(best: tuple[str, ...], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """Path of the lowest element around the best path and all top headings.
+
+    Pages without a heading have the article in a part of the body.
+    """
     if headings:
         return commonprefix([best, *headings])
     body = sum(step in ("html", "body") for step in best)
@@ -120,12 +187,17 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
+    blocks = _without_asides(parser.blocks)
     length: dict[tuple, int] = defaultdict(int)
     marks: dict[tuple, int] = defaultdict(int)
     around: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-    for path, text in parser.blocks:
-        length[path] += len(text)
-        marks[path] += 1 + len(PUNCTUATION.findall(text))
+    for block in blocks:
+        length[block.path] += len(block.text)
+        marks[block.path] += 1 + len(PUNCTUATION.findall(block.text))
+    best = max(length, key=lambda path: length[path] * marks[path], default=())
+    article = _article(blocks, best)
+    if article is not None:
+        return " ".join(block.text for block in blocks if article in block.numbers)
     for path in length:
         for beside in {path, path[:-1]}:
             around[beside][0] += length[path]
@@ -134,10 +206,9 @@ def main_text(html: str | None) -> str:
     score = {path: max(length[path] * marks[path], around[path[:-1]][0] * around[path[:-1]][1],
                        around[path][0] * around[path][1]) ** 0.5 for path in length}
     least = THRESHOLD * max(score.values(), default=0)
-    best = max(length, key=lambda path: length[path] * marks[path], default=())
-    article = _article(best, [path for path in length if path[-1:] == ("h1",)])
-    return " ".join(text for path, text in parser.blocks
-                    if path[:len(article)] == article or score[path] >= least)
+    container = _container(best, [path for path in length if path[-1:] == ("h1",)])
+    return " ".join(block.text for block in blocks
+                    if block.path[:len(container)] == container or score[block.path] >= least)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
