@@ -11,10 +11,11 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte_bpe_50k splits text before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space that the pattern's look-ahead can't take at once.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 OPEN_SEQUENCES = 16
@@ -68,6 +71,25 @@ def read_ranks(folder: str | None = None) -> Vocabulary:
         return Vocabulary(file.read(), added)
 
 
+def encode_text(text: str, vocabulary: Vocabulary) -> list[int]:
+    """Token ids of a whole text; the string of an added token gives that token.
+
+    Very long white space is taken out of the pattern's hands.  It is one piece, but for its
+    last character, which goes to the text that follows, if any.
+    """
+    tokenizer = byte_tokenizer(vocabulary)
+    ids: list[int] = []
+    at = 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end()
+        if end < len(text) and not text.startswith(tuple(t for t, _ in vocabulary.added), end):
+            end -= 1
+        ids += tokenizer.encode(text[at:blank.start()], allowed_special="all")
+        ids += tokenizer._encode_single_piece(text[blank.start():end])
+        at = end
+    return ids + tokenizer.encode(text[at:], allowed_special="all")
+
+
 @dataclass
 class _Sequence:
     used: int = 0
@@ -135,11 +157,10 @@ def pack_documents(docs: DataFrame, ranks: Vocabulary, length: int = SEQUENCE_TO
     each merge, one for MERGED_PARTITIONS partitions.  Repeated rows are packed each.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(byte_tokenizer(ranks).encode, allowed_special="all")
         packer = Packer(TaskContext.get().partitionId() << 32, length, most_open)
         for batch in small_batches(batches):
             for row in batch.to_pylist():
-                ids = np.array([*encode(row["text"] or ""), SEPARATOR], np.uint32)
+                ids = np.array([*encode_text(row["text"] or "", ranks), SEPARATOR], np.uint32)
                 packer.add(row["doc_id"], 0, ids, len(ids))
             yield packer.batch()
         packer.close(keep_ids=True)
