@@ -17,7 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarity.llm.arrow import small_batches
@@ -101,16 +101,20 @@ class _Archive:
         return self.path
 
 
+def payload_digest(html: str) -> Column:
+    """SHA-256 of a payload that is long enough to be shared, else null."""
+    payload = F.col(html).cast("binary")
+    return F.when(F.length(payload) >= REVISIT_BYTES, F.unhex(F.sha2(payload, 256)))
+
+
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload an earlier page already has."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = written(pages.where("page_id IS NOT NULL").where(F.length(payload) >= REVISIT_BYTES)
-                      .select("page_id", F.unhex(F.sha2(payload, 256)).alias("digest")), "digests")
+    """``page_id``, ``digest`` and ``refers_to`` of payloads that an earlier page already has."""
+    digests = written(pages.select("page_id", payload_digest("html").alias("digest"))
+                      .where("page_id IS NOT NULL AND digest IS NOT NULL"), "digests")
     first = (digests.groupBy("digest")
              .agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
              .where("refers_to < last").drop("last"))
-    return (digests.join(first, "digest").where("page_id != refers_to")
-            .groupBy("page_id").agg(F.min("refers_to").alias("refers_to")))
+    return digests.join(first, "digest").where("page_id != refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -139,7 +143,8 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
         if archive:
             yield pa.record_batch({"path": [archive.close()]})
 
-    marked = pages.select("page_id", "url", "html").join(find_revisits(pages), "page_id", "left")
+    marked = (pages.select("page_id", "url", "html", payload_digest("html").alias("digest"))
+              .join(find_revisits(pages), ["page_id", "digest"], "left").drop("digest"))
     return written(marked.mapInArrow(write, "path string"), "archives")
 
 
