@@ -123,7 +123,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     Words are runs without ASCII white space, compared unchanged.  All windows are judged
     on the input.  Returns every row and column of ``docs`` with ``kept_text`` (the kept
-    words joined by one space), ``n_words`` and ``n_removed``.  Null and short texts keep
+    words joined by one space), ``n_words`` and ``n_removed``, which replace columns of the
+    same names.  Null and short texts keep
     all their words, as do rows with a null doc_id; rows that repeat a doc_id are one
     document to each other and lose the same positions, as far as their text goes.
     """
@@ -164,11 +165,13 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     """``docs`` with the repeated passages cut from ``text`` and ``n_chars`` counted anew.
 
     Documents that lose nothing keep their text as it was, white space included; those
-    that lose all their words stay as empty texts.
+    that lose all their words stay as empty texts.  Other columns, of any name, stay as well.
     """
-    cut = remove_repeated_passages(docs, window)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+    cut = remove_repeated_passages(packed, window)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
+    changed = cut.select("doc_id", text.alias("text"), *(["others.*"] if others else []))
+    if "n_chars" in others:
         changed = changed.withColumn("n_chars", F.char_length("text").cast("long"))
     return changed.select(docs.columns)
