@@ -8,16 +8,13 @@ The network is trained on a bounded sample of labelled documents and scores any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from polarity.llm.arrow import small_batches
+from pyspark.sql.window import Window
 
 FILTERS = 32
 FILTER_BYTES = 8
@@ -27,9 +24,9 @@ HIDDEN = 16
 #: Chunks scored at once, so that a very long text needs no more memory than others.
 CHUNKS_AT_ONCE = 256
 
-#: Bounds of the training sample: documents of each label, and chunks of each document.
+#: Bounds of the training sample for each label: documents, and bytes of their whole texts.
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_CHUNKS = 12
+SAMPLE_BYTES = 32 << 20
 STEPS = 700
 BATCH = 128
 LEARNING_RATE = 0.004
@@ -106,10 +103,11 @@ class QualityModel:
                 error.sum(keepdims=True)]
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, positive_share: float) -> QualityModel:
+def train(texts: list[np.ndarray], labels: np.ndarray, positive_share: float) -> QualityModel:
     """Fit the network with Adam on batches that hold both labels equally often.
 
-    With one label alone there is nothing to tell apart, and every score is that label.
+    ``texts`` holds all chunks of each document.  A batch draws documents first and then one
+    chunk of each, so long texts count no more than short ones.  With one label alone there is nothing to tell apart, and every score is that label.
     """
     model = QualityModel.untrained()
     groups = [np.flatnonzero(labels == value) for value in (0, 1)]
@@ -121,8 +119,9 @@ def train(chunks: np.ndarray, labels: np.ndarray, positive_share: float) -> Qual
     second = [np.zeros_like(w) for w in model.weights]
     for step in range(1, STEPS + 1):
         rows = np.concatenate([draw.choice(group, BATCH // 2) for group in groups])
+        chunks = np.stack([texts[row][draw.integers(len(texts[row]))] for row in rows])
         rate = LEARNING_RATE * (1 - step / (STEPS + 1))
-        for weight, slope, m, v in zip(model.weights, model.gradients(chunks[rows], labels[rows]),
+        for weight, slope, m, v in zip(model.weights, model.gradients(chunks, labels[rows]),
                                        first, second, strict=True):
             m += 0.1 * (slope - m)
             v += 0.001 * (slope * slope - v)
@@ -135,9 +134,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
                       sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Train on ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
 
-    At most ``sample_documents`` documents of each label are used, chosen by a hash of their
-    id, with at most SAMPLE_CHUNKS chunks spread over each text.  Other labels and labels
-    without a document are left out.  Raises ValueError if nothing is left.
+    At most ``sample_documents`` documents of each label are used, taken in the order of a hash
+    of their id while their whole texts fit into SAMPLE_BYTES.  Other labels and labels without
+    a document are left out.  Raises ValueError if nothing is left.
     """
     usable = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     counts = dict(usable.groupBy("quality").count().collect())
@@ -147,25 +146,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents))
         sample = some if sample is None else sample.union(some)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = []
-            for text in batch["text"].to_pylist():
-                chunks = chunks_of(text)
-                spread = np.linspace(0, len(chunks) - 1, min(SAMPLE_CHUNKS, len(chunks)))
-                found.append(chunks[spread.astype(int)].tobytes())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                   "chunks": pa.array(found, pa.binary())})
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-            .mapInArrow(cut, "doc_id long, quality int, chunks binary").collect())
+    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    texts = docs.join(F.broadcast(sample), "doc_id").select(
+        F.col("quality").cast("int").alias("quality"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = (texts.withColumn("bytes", F.sum(F.octet_length("text")).over(order))
+            .where(F.col("bytes") <= SAMPLE_BYTES).orderBy("quality", "bytes", "doc_id")
+            .select("quality", "text").collect())
     if not rows:
         raise ValueError("no labelled document to learn from")
-    rows.sort(key=lambda r: (r.doc_id, r.chunks))
-    chunks = [np.frombuffer(r.chunks, np.uint8).reshape(-1, CHUNK + FILTER_BYTES - 1) for r in rows]
-    values = np.repeat([r.quality for r in rows], [len(c) for c in chunks])
-    return train(np.concatenate(chunks), values, counts.get(1, 0) / sum(counts.values()))
+    return train([chunks_of(row.text) for row in rows], np.array([row.quality for row in rows]),
+                 counts.get(1, 0) / sum(counts.values()))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
