@@ -7,6 +7,7 @@ order changes how long a verdict takes, never the verdict.
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,9 @@ MEASURES = {
     "n_shouts": "cast(char_length(d.text) - char_length(replace(d.text, '!', '')) AS long)",
 }
 
+#: Measures that every document gets.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 #: A document is rejected if any of these holds.
 BASE_RULES = {
     "few_words": "n_words < 10",
@@ -65,10 +69,14 @@ RULES = BASE_RULES | {
 }
 
 
-def _inlined(rule: str) -> str:
-    """The rule with each measure's name replaced by its expression over ``d``."""
+def _inlined(rule: str, known: tuple[str, ...] = ()) -> str:
+    """The rule with each measure's name replaced by its expression over ``d``.
+
+    Measures that are ``known`` are read from ``m``.
+    """
     for name, expression in MEASURES.items():
-        rule = rule.replace(name, f"({expression})")
+        rule = re.sub(rf"(?<![\w.]){name}\b", lambda _: f"m.{name}" if name in known else f"({expression})",
+                      rule)
     return rule
 
 
@@ -87,28 +95,36 @@ def order_rules(docs: DataFrame, rules: dict[str, str] | None = None,
     rules = rules or RULES
     sample = written(docs.select("text").limit(sample_rows), "rule-sample")
     gain = {}
-    for name, rule in rules.items():
+    idle = 0.0  # what a job takes that checks nothing
+    for name, rule in {"": "false", **rules}.items():
         rejected = sample.agg(F.expr(f"count_if({_with_document(_inlined(rule))})"))
         seconds = []
         for _ in range(2):  # the first run also compiles the expression
             began = time.monotonic()
             n = rejected.first()[0]
             seconds.append(time.monotonic() - began)
-        gain[name] = n / min(seconds)
+        if name:
+            gain[name] = n / max(min(seconds) - idle, 1e-3)
+        else:
+            idle = min(seconds)
     return sorted(rules, key=gain.get, reverse=True)
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Every row with all MEASURES, ``base_failed`` and the cascade's verdict ``kept``.
+    """Every row with the REPORTED measures, ``base_failed`` and the cascade's verdict ``kept``.
 
-    Reads ``doc_id`` and ``text``.  Null, empty and blank texts have no words and fail.
+    Reads ``doc_id`` and ``text``.  Null, empty and blank texts have no words and fail.  The
+    cascade takes reported measures as they are and works out others only for documents that
+    passed the rules before.
     """
-    verdict = " ".join(f"WHEN {RULES[name]} THEN false" for name in order_rules(docs))
-    measures = ", ".join(f"'{name}', {e}" for name, e in MEASURES.items())
-    return (docs.selectExpr("doc_id", f"{_with_document(f'named_struct({measures})')} AS measured")
-            .select("doc_id", "measured.*")
+    verdict = " ".join(f"WHEN {_inlined(RULES[name], REPORTED)} THEN false" for name in order_rules(docs))
+    measures = ", ".join(f"'{name}', {MEASURES[name]}" for name in REPORTED)
+    judged = (f"transform(array(named_struct({measures})), m -> "
+              f"named_struct('m', m, 'kept', CASE {verdict} ELSE true END))[0]")
+    return (docs.selectExpr("doc_id", f"{_with_document(judged)} AS judged")
+            .select("doc_id", "judged.m.*", "judged.kept")
             .withColumn("base_failed", F.expr(" OR ".join(BASE_RULES.values())))
-            .withColumn("kept", F.expr(f"CASE {verdict} ELSE true END")))
+            .select("doc_id", *REPORTED, "base_failed", "kept"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

@@ -38,6 +38,36 @@ def test_short_parts_of_a_long_article_stay(page):
     assert text.endswith("comma. One item Another A quote. Year 1999 More Brief.")
 
 
+BODY = "<h1>Title</h1>" + "<p>A sentence of the article, with a comma.</p>" * 3
+TEXT = "Title" + " A sentence of the article, with a comma." * 3
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article></div>",
+    "<div class='no-sidebar'>{}</div>",
+    "<div class='widget'><main>{}</main></div>",
+    "<form action='/'><div>{}</div><div class='sidebar'>Side, text.</div></form>",
+    "<form><article>{}</article></form>",
+    "<h1>The site</h1><article>{}</article><article><p>A teaser, short.</p></article>",
+    "<article>{}<p hidden>Not seen.</p><p aria-hidden='true'>Nor this.</p></article>",
+    "<article>{}<span class='share'><span>Share</span> this now</span></article>",
+    "<article>{}<div id='comments'><article><p>" + "I disagree, strongly. " * 50 + "</p></article></div></article>",
+    "<div class='site-header'>A name.</div><article>{}</article><div class='page-footer'>End.</div>",
+])
+def test_wrappers_and_side_parts(page):
+    assert main_text(f"<html><body>{page.format(BODY)}</body></html>") == TEXT
+
+
+def test_named_headings_stay():
+    page = ("<article><h1 class='entry-header'>One</h1><h2 class='section-header'>Two</h2>"
+            "<div class='section-header'>Three</div><p>Text, of it.</p></article>")
+    assert main_text(page) == "One Two Three Text, of it."
+
+
+def test_endless_nesting():
+    assert main_text("<div>Text, here. " * 20_000).startswith("Text, here. Text, here.")
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", PAGE), (None, "u", "")],
                                   "page_id long, url string, html string")
@@ -69,3 +99,11 @@ def test_longest_url_rule_wins(spark):
     spam = spark.createDataFrame([(1, "http://m.casino-x.com/a"), (2, "http://casinos.com/casino")],
                                  "page_id long, url string")
     assert {r.page_id: r.verdict for r in judge_urls(spam, rules).collect()} == {1: "block", 2: "allow"}
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    rows = [(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "u", "own " * 50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = read_archives(write_archives(pages), with_payload=True).collect()
+    assert sorted((r.page_id, r.record_type, r.payload) for r in found) == [
+        (1, "response", b"x" * 200), (2, "response", b"own " * 50), (2, "revisit", b"")]

@@ -189,7 +189,9 @@ def test_repeated_passages(docs, texts):
         want[doc_id] = len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
     found = remove_repeated_passages(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == want
-    cut = {r.doc_id: r.text for r in cut_repeated_passages(docs.drop("starts")).collect()}
+    cut = {r.doc_id: r.text for r in cut_repeated_passages(
+        docs.withColumn("n_words", F.lit("own")).withColumn("copied", F.lit(7))).collect()
+           if (r.n_words, r.copied, r.starts) == ("own", 7, "made up")}
     assert all((cut[i] or "") == (texts[i] if not n else kept) for i, (_, n, kept) in want.items())
 
 
@@ -236,3 +238,13 @@ def test_empty_tables(docs):
                 measure_documents, keep_good_documents):
         assert job(none).count() == 0
     assert packing.pack_documents(none, packing.read_ranks()).count() == 0
+
+
+def test_long_white_space_is_encoded_like_short(monkeypatch):
+    vocabulary = packing.read_ranks()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert len(packing.encode_text("a" + " " * 1_000_000 + "b", vocabulary)) > 2
+    monkeypatch.setattr(packing, "LONG_BLANK", re.compile(packing.LONG_BLANK.pattern.replace("100000", "3")))
+    for text in ["a   b", "a    ", "    ", "\n\n\n\nx", "a \t\n b  c", "a    <|endoftext|>    b", "x     1    !",
+                 "a　　　　b", "  a   \x1c   b"]:
+        assert packing.encode_text(text, vocabulary) == library.encode(text, add_special_tokens=False).ids
