@@ -36,9 +36,9 @@ WINDOW_SIZE = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
 
-# Partitions that Word2Vec trains in.  Their number changes the vectors, so it never follows
-# the data.  With eight, test F1 was as high as with one or higher, in less than half of the time.
-VECTOR_PARTITIONS = 8
+# Partitions that Word2Vec trains in.  Only one gives the same vectors for a seed however the
+# table is laid out.  Eight train a large corpus faster, with a test F1 as high or higher.
+VECTOR_PARTITIONS = 1
 
 
 def text_stages(text_col: str = "text", terms_col: str = "terms") -> list:
