@@ -54,9 +54,14 @@ def _anchors(words: _Words, length: int, window: int) -> tuple[np.ndarray, np.nd
 
 
 def _in_several_documents(windows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one document."""
+    """The rows whose ``key`` occurs in more than one document, with its ``first`` document.
+
+    The keys are written before the join.  Both sides of it are then plain shuffles, so that
+    Spark can split the rows of a very common key over several tasks.
+    """
     spread = windows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return windows.join(spread.where("first < last").select(key), key)
+    shared = written(spread.where("first < last").select(key, "first"), f"shared-{key}")
+    return windows.join(shared.hint("merge"), key)
 
 
 def copied_documents(docs: DataFrame) -> DataFrame:
@@ -106,15 +111,13 @@ def repeated_windows(docs: DataFrame, copies: DataFrame,
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     anchors = written(texts.mapInArrow(find_anchors, "doc_id long, at int, hash long"), "anchors")
     # Copies share all their windows with their original, which stands for them from here on.
-    repeated = written(_in_several_documents(anchors, "hash").join(copies, "doc_id", "left_anti"),
-                       "repeated-anchors")
+    repeated = written(_in_several_documents(anchors, "hash").drop("first")
+                       .join(copies, "doc_id", "left_anti"), "repeated-anchors")
     candidates = (_in_several_documents(repeated, "hash")
                   .groupBy("doc_id").agg(F.collect_set("at").alias("anchors")))
     windows = written(texts.join(candidates, "doc_id")
                       .mapInArrow(extend, "doc_id long, start int, digest binary"), "windows")
-    earliest = windows.groupBy("digest").agg(F.min("doc_id").alias("first"),
-                                             F.max("doc_id").alias("last"))
-    return (windows.join(earliest.where("first < last"), "digest").where("first < doc_id")
+    return (_in_several_documents(windows, "digest").where("first < doc_id")
             .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
 

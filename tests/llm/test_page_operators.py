@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from itertools import product
 
 import pytest
 
 from polarity.llm.page_text import extract_main_text, main_text
-from polarity.llm.url_filter import UrlRule, judge_urls
+from polarity.llm.url_filter import PAGE_PATTERNS, UrlRule, judge_urls
 from polarity.llm.warc import read_archives, write_archives
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><li>Home<li>More</nav>
@@ -101,6 +103,28 @@ def test_longest_url_rule_wins(spark):
     assert {r.page_id: r.verdict for r in judge_urls(spam, rules).collect()} == {1: "block", 2: "allow"}
 
 
+def test_url_index_misses_no_rule(spark):
+    hosts = ["org", "a.org", "b.a.org", "ba.org", "com", "x-ads.com", "ads.a.org", "slots.example.com"]
+    paths = ["", "/", "/en", "/en/", "/en/1", "/en/login/", "/EN/1", "/cart/en/", "/en/12/search/"]
+    rules = tuple(UrlRule(host + path, verdict) for host, path, verdict in product(
+        hosts[:5], paths[1:5], ["allow", "block"]) if (len(host + path) % 2 == 0) == (verdict == "block"))
+    urls = [f"https://{host}{path}?q=/en/#x" for host, path in product(hosts, paths)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    for i, (host, path) in enumerate(product(hosts, paths)):
+        fitting = []
+        for rule in rules:
+            site, _, start = rule.text.partition("/")
+            if f".{host}".endswith(f".{site}") and path.startswith(f"/{start}"):
+                fitting.append((-len(rule.text), rule.text, rule.verdict))
+        patterns = [p for p in PAGE_PATTERNS
+                    if (p.text[1:] in host + path if p.text.startswith("*")
+                        else p.text.strip("^") in re.split("[^0-9A-Za-z]", host))]
+        text, verdict = min(fitting)[1:] if fitting else (None, "block" if patterns else "allow")
+        assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == (host, path, text, verdict)
+        assert (found[i].pattern is None) == (bool(fitting) or not patterns)
+
+
 def test_pages_that_share_an_id_keep_their_payloads(spark):
     rows = [(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "u", "own " * 50)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

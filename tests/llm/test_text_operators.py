@@ -23,7 +23,7 @@ from polarity.llm.fingerprints import (
     similar_groups,
 )
 from polarity.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash
-from polarity.llm.quality_model import fit_quality_model, quality_score
+from polarity.llm.quality_model import QualityModel, fit_quality_model, quality_score
 from polarity.llm.quality_rules import keep_good_documents, measure_documents
 from polarity.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from polarity.llm.tiles import links_within_radius
@@ -69,6 +69,23 @@ def test_near_duplicate_groups(docs, texts):
     assert kept == set(_groups(prints, 2).values())
 
 
+def test_fingerprints_count_the_votes_of_all_shingles(spark, texts):
+    shingles = []
+    for doc_id, text in texts.items():
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        some = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+        shingles += [(doc_id, s) for s in some]
+    # Spark's own hash function is the same XXH64 with seed 42.
+    hashes = defaultdict(list)
+    for doc_id, value in spark.createDataFrame(shingles, "doc_id long, s string").select(
+            "doc_id", F.xxhash64("s")).collect():
+        hashes[doc_id].append(value)
+    for doc_id, text in texts.items():
+        votes = [sum(h >> bit & 1 for h in hashes[doc_id]) for bit in range(64)]
+        want = sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes[doc_id]))
+        assert simhash(text) & (1 << 64) - 1 == want
+
+
 def test_similar_groups_find_planted_neighbours(spark):
     near = bytearray(document_fingerprint("a text of its own"))
     rows = []
@@ -232,6 +249,27 @@ def test_quality_model_separates_held_out_documents(spark, sf001):
     assert 0 <= model.score(None) == model.score("") <= 1
 
 
+@pytest.mark.parametrize("length", [0, 3, 8, 263, 264, 700])
+def test_quality_scores_equal_a_direct_convolution(length):
+    model = QualityModel.untrained(seed=3)
+    raw = bytes(97 + i * i % 23 for i in range(length))
+    count = max(1, -(-(length - 7) // 256))
+    padded = raw.ljust(256 * count + 7, b"\0")
+    evidence = []
+    for chunk in range(count):
+        pooled = []
+        for f in range(model.filters.shape[2]):
+            responses = [sum(float(model.filters[k, padded[at + k], f]) for k in range(8))
+                         for at in range(256 * chunk, 256 * (chunk + 1))]
+            pooled.append(max(0.0, max(responses) + float(model.bias[f])))
+        inner = [max(0.0, sum(p * float(w) for p, w in zip(pooled, column, strict=True)) + float(b))
+                 for column, b in zip(model.hidden.T, model.hidden_bias, strict=True)]
+        evidence.append(sum(x * float(w) for x, w in zip(inner, model.out, strict=True))
+                        + float(model.out_bias[0]))
+    want = 1 / (1 + np.exp(-sum(evidence) / count))
+    assert model.score(raw.decode()) == pytest.approx(want, abs=1e-4)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (near_duplicate_groups, drop_near_duplicates, remove_repeated_passages,
