@@ -31,7 +31,7 @@ from polarity.operators.training import (
     train_and_save,
     train_classifiers,
 )
-from polarity.session import DEFAULT_SEED, read_table, spread_rows, work_dir
+from polarity.session import DEFAULT_SEED, cut_lineage, read_table, spread_rows, work_dir
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +175,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, store: ModelStore,
 def approx_area_under_roc(spark: SparkSession, data_dir: str, store: ModelStore,
                           names=MODEL_NAMES) -> DataFrame:
     """Binned area under ROC of each saved model's class-1 scores on the valid test rows."""
-    models = store.load(names)
-    scored = score_with_models(labelled_rows(_corpus(spark, data_dir), "test"), models,
-                               ["row_index", "label"]).persist()
-    try:
-        # The result is built from one number per model, so the cache can go.
-        return metrics.approx_area_under_roc(spark, scored, "model", "score", "label")
-    finally:
-        scored.unpersist()
+    scored = score_with_models(labelled_rows(_corpus(spark, data_dir), "test"), store.load(names),
+                               ["label"])
+    # The bounds of the bins, their counts and the list of models all read the scores.
+    scored = cut_lineage(scored.select("model", "score", "label"))
+    return metrics.approx_area_under_roc(scored, ["model"], "score")

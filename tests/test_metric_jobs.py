@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from polarity.operators import metrics
@@ -83,3 +85,16 @@ def test_running_totals_across_many_ranges(spark, monkeypatch):
         neg = [s for m, s, lab in rows if m == model and lab == 0]
         won = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
         assert area == pytest.approx(won / (len(pos) * len(neg)))
+
+
+def test_binned_area_over_many_and_over_tied_scores(spark):
+    draw = random.Random(1)
+    rows = [("spread", draw.gauss(i % 2, 1), i % 2) for i in range(5000)]
+    rows += [("tied", 0.25 * (i % 3) + (i % 2) * (i % 5 == 0), i % 2) for i in range(3000)]
+    rows += [("one class", 0.5, 1), ("unlabelled", 0.5, None)]
+    df = spark.createDataFrame(rows, "model string, score double, label int")
+    exact, binned = ({r.model: r.area for r in area(df, ["model"], "score").collect()}
+                     for area in (metrics.area_under_roc, metrics.approx_area_under_roc))
+    assert binned["one class"] is None and binned["unlabelled"] is None and len(binned) == 4
+    for model in ("spread", "tied"):
+        assert binned[model] == pytest.approx(exact[model], rel=0.01)
