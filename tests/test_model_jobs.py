@@ -170,6 +170,16 @@ def test_word_vectors_do_not_depend_on_the_layout(spark, sf001):
     assert one == other
 
 
+def test_word_vectors_of_a_large_corpus_train_in_many_tasks(spark, monkeypatch):
+    terms = spark.createDataFrame([(["fine", "film", f"w{i % 3}"],) for i in range(200)],
+                                  "terms array<string>")
+    assert feats.fit_word_vectors(terms).getNumPartitions() == 1
+    monkeypatch.setattr(feats, "TERMS_PER_VECTOR_PARTITION", 250)
+    spread = feats.fit_word_vectors(terms)
+    assert spread.getNumPartitions() == 3
+    assert {r.word for r in spread.getVectors().collect()} == {"fine", "film", "w0", "w1", "w2"}
+
+
 def test_features_for_scoring_and_training(spark, sf001, store):
     direct = {r.row_index: r.features for r in jobs.embed_documents(spark, sf001, store)
               .where("split = 'test'").collect()}
