@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("out")
     a.add_argument("--files", nargs=3, metavar=("TWEETS_CSV", "REVIEWS", "SENTENCES"),
                    help="raw files in DATA: the tweet CSV, the review folder, the sentence files")
-    a.add_argument("--files-per-split", type=int, default=1, help="CSV files of each split")
+    a.add_argument("--files-per-split", type=int, default=None, help="CSV files of each split")
     t = sub.add_parser("train")
     t.add_argument("data")
     t.add_argument("store")

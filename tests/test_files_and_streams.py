@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from polarity.operators.models import MODEL_NAMES, score_with_models
 from polarity.operators.training import labelled_rows
-from polarity.plans import model_jobs, stream_jobs
+from polarity.plans import file_jobs, model_jobs, stream_jobs
 from polarity.session import read_table, work_dir
 from polarity.sources.corpus_csv import read_corpus_csv, write_corpus_csv
 from polarity.sources.prediction_log import (
@@ -223,3 +223,16 @@ def test_sentence_files_are_numbered_across_blocks(spark, tmp_path):
     assert sorted((r.file_name, r.line_no, r.text, r.label) for r in found) == sorted(
         [("diners_labelled.txt", 1, "Good soup.", 1)]
         + [("films_labelled.txt", i + 1, t, i % 2) for i, t in enumerate(texts)])
+
+
+def test_a_large_corpus_takes_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_jobs, "ROWS_PER_FILE", 20)
+    tweets = spark.createDataFrame([(i, i % 2, f"tweet {i}") for i in range(200)],
+                                   "item_id long, sentiment int, sentiment_text string")
+    reviews = spark.createDataFrame([], "file_path string, content string")
+    sentences = spark.createDataFrame([], "file_name string, line_no int, line string")
+    corpus = file_jobs.build_corpus(tweets, reviews, sentences, str(tmp_path / "corpus"))
+    assert len(list(tmp_path.glob("corpus/csv/split=train/*.csv"))) > 1
+    written = read_corpus_csv(spark, str(tmp_path / "corpus/csv"))
+    assert _bag(written.select("split", "row_index", "text")) == _bag(
+        corpus.select("split", F.col("row_index").cast("string"), "text"))
