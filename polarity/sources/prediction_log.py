@@ -70,7 +70,7 @@ def write_prediction_log(log: DataFrame, root: str, hand_label: bool = False,
 
 def compact_prediction_log(spark: SparkSession, source: str | dict[str, str], target: str,
                            models, files_per_model: int = 1) -> DataFrame:
-    """Rewrite the chosen models' logs as ``files_per_model`` files each in a new folder.
+    """Rewrite the chosen models' logs as up to ``files_per_model`` files each in a new folder.
 
     Rows are neither sorted nor deduplicated.  The target must not exist.
     Returns the compacted log read back from ``target``.
@@ -80,6 +80,6 @@ def compact_prediction_log(spark: SparkSession, source: str | dict[str, str], ta
         spread = log.repartition("model")
     else:
         salt = F.pmod(F.xxhash64(*log.columns), F.lit(files_per_model))
-        spread = log.repartition(F.col("model"), salt)
+        spread = log.repartition(2 * files_per_model * len(list(models)), F.col("model"), salt)
     write_prediction_log(spread.drop("hand_label"), target, mode="errorifexists")
     return read_prediction_log(spark, target).drop("hand_label")

@@ -21,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from polarity.functions.text import message_text
 from polarity.operators.models import score_with_models
 from polarity.sources.csv_dialect import LOG_WRITE_OPTIONS, TIMESTAMP_FORMAT
-from polarity.sources.prediction_log import compact_prediction_log
+from polarity.sources.prediction_log import compact_prediction_log, read_prediction_log
 
 TRIGGER_SECONDS = 60
 DEFAULT_DURATION_SECONDS = 120
+#: Rows of one file of a compacted log, unless the number of files is given.
+ROWS_PER_FILE = 1_000_000
 
 
 def lines_to_messages(lines: DataFrame, text_col: str = "text") -> DataFrame:
@@ -106,13 +108,14 @@ def stop_after_batch(query: StreamingQuery) -> None:
 def run_stream_for(spark: SparkSession, lines: DataFrame, models: dict[str, PipelineModel],
                    paths: LogPaths, duration_seconds: float = DEFAULT_DURATION_SECONDS,
                    trigger_seconds: int = TRIGGER_SECONDS, available_now: bool = False,
-                   compact: bool = True, files_per_model: int = 1) -> DataFrame:
+                   compact: bool = True, files_per_model: int | None = None) -> DataFrame:
     """Score for ``duration_seconds`` (or until the input is consumed), stop, compact.
 
     A batch that is running when the time is up is finished first; limit the files per
     trigger of ``lines`` to bound it.  Returns the compacted log read back (or the log
     itself without compaction).  Another run on the same root goes on from the checkpoint
-    and compacts the whole log into a new folder.
+    and compacts the whole log into a new folder, by default as one file of each model for
+    every ``ROWS_PER_FILE`` rows.
     """
     query = start_scoring(lines, models, paths, trigger_seconds, available_now)
     try:
@@ -121,9 +124,11 @@ def run_stream_for(spark: SparkSession, lines: DataFrame, models: dict[str, Pipe
         stop_after_batch(query)
     if query.exception() is not None:
         raise query.exception()
-    from polarity.sources.prediction_log import read_prediction_log
-
+    log = read_prediction_log(spark, paths.log).drop("hand_label")
     if not compact:
-        return read_prediction_log(spark, paths.log).drop("hand_label")
+        return log
+    if files_per_model is None:
+        largest = log.groupBy("model").count().agg({"count": "max"}).first()[0] or 0
+        files_per_model = max(1, -(-largest // ROWS_PER_FILE))
     return compact_prediction_log(spark, paths.log, paths.new_compacted(), list(models),
                                   files_per_model=files_per_model)

@@ -22,6 +22,7 @@ from polarity.sources.prediction_log import (
 from polarity.sources.reviews import read_review_folders
 from polarity.sources.sentences import read_labelled_lines
 from polarity.sources.tweets import read_tweet_csv
+from polarity.streaming import scoring
 from polarity.streaming.lines import read_line_stream
 from polarity.streaming.scoring import LogPaths, run_stream_for, score_lines, start_scoring
 
@@ -236,3 +237,13 @@ def test_a_large_corpus_takes_several_files(spark, tmp_path, monkeypatch):
     written = read_corpus_csv(spark, str(tmp_path / "corpus/csv"))
     assert _bag(written.select("split", "row_index", "text")) == _bag(
         corpus.select("split", F.col("row_index").cast("string"), "text"))
+
+
+def test_a_large_compacted_log_takes_several_files(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_FILE", 20)
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/first.txt").write_text("".join(f"line {i}\n" for i in range(200)))
+    log = run_stream_for(spark, read_line_stream(spark, folder=str(tmp_path / "lines")),
+                         store.load(["svc"]), LogPaths(str(tmp_path / "run")), None, available_now=True)
+    assert sorted(r.original_text for r in log.collect()) == sorted(f"line {i}" for i in range(200))
+    assert len(list(tmp_path.glob("run/compacted-*/model=svc/*.csv"))) > 1
