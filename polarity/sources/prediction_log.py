@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from polarity.sources.csv_dialect import LOG_READ_OPTIONS, LOG_WRITE_OPTIONS, TIMESTAMP_FORMAT
+from polarity.sources.csv_records import read_csv_records
 
 LOG_SCHEMA = "scored_at timestamp, original_text string, prediction double"
 AUDITED_SCHEMA = LOG_SCHEMA + ", hand_label int"
 OUTPUT_COLUMNS = ["model", "scored_at", "original_text", "prediction", "hand_label"]
 
 
-def _reader(spark: SparkSession, hand_label: bool):
-    return (spark.read.options(**LOG_READ_OPTIONS).option("header", "false")
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .schema(AUDITED_SCHEMA if hand_label else LOG_SCHEMA))
+def _read(spark: SparkSession, path: str, hand_label: bool) -> DataFrame:
+    options = {**LOG_READ_OPTIONS, "header": "false", "timestampFormat": TIMESTAMP_FORMAT}
+    return read_csv_records(spark, path, AUDITED_SCHEMA if hand_label else LOG_SCHEMA, options)
 
 
 def _finish(df: DataFrame, hand_label: bool) -> DataFrame:
@@ -40,14 +40,14 @@ def read_prediction_log(spark: SparkSession, location: str | dict[str, str],
     mapping.  An absent root gives an empty table.
     """
     if isinstance(location, dict):
-        parts = [_reader(spark, hand_label).csv(folder).withColumn("model", F.lit(model))
+        parts = [_read(spark, folder, hand_label).withColumn("model", F.lit(model))
                  for model, folder in location.items()]
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
         return _finish(df, hand_label)
     try:
-        df = _reader(spark, hand_label).csv(location)
+        df = _read(spark, location, hand_label)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             schema = "model string, " + (AUDITED_SCHEMA if hand_label else LOG_SCHEMA)
