@@ -55,6 +55,29 @@ def test_corpus_csv_round_trip(spark):
     write_corpus_csv(df, out, overwrite=True)
 
 
+def test_one_corpus_file_is_written_by_many_tasks(spark):
+    df = spark.range(0, 1000, 1, 5).select(
+        F.when(F.col("id") % 4 == 0, "test").otherwise("train").alias("split"),
+        F.col("id").cast("string").alias("row_index"), F.lit("a,\nb").alias("text"),
+        F.lit("1").alias("sentiment"))
+    group = "corpus-file"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        out = write_corpus_csv(df, work_dir(spark, "csv-test"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group)
+              for s in status.getJobInfo(j).stageIds]
+    # Each of five tasks writes a part of either split, and ten put these into the two files.
+    assert 10 in [s.numTasks for s in stages if s]
+    files = glob.glob(f"{out.removeprefix('file:')}/split=*/*")
+    assert sorted(f.split("/")[-2:] for f in files) == [["split=test", "part-0.csv"],
+                                                        ["split=train", "part-0.csv"]]
+    assert read_corpus_csv(spark, out).exceptAll(df).isEmpty()
+    assert read_corpus_csv(spark, out).count() == 1000
+
+
 def test_tweet_csv_latin1(spark, tmp_path):
     path = tmp_path / "tweets.csv"
     # Made-up tweets in a Latin-1 file, one with a quoted comma and an accent.
